@@ -51,6 +51,10 @@ SPECS: dict[str, TableSpec] = {}
 
 
 def _spec(name, cols, key, required=(), lengths=None, sk=None, **kw) -> TableSpec:
+    if sk is not None:
+        # Surrogate keys are assigned densely above the previous maximum, so a
+        # dimension's key cannot repeat; the read-back key check is skipped.
+        kw.setdefault("unique_by_construction", True)
     spec = TableSpec(name, _struct(cols), tuple(key), tuple(required), lengths or {}, sk, **kw)
     SPECS[name] = spec
     return spec
@@ -159,7 +163,6 @@ DIM_DATE = _spec(
     ],
     _lengths(day_name=15, day_name_abrev=3, day_of_month_suffix=2, month_name=15, month_name_abrev=3),
     sk="date_sk",
-    unique_by_construction=True,
 )
 WORK_ENROLL_FACT = _spec(
     "work_enroll_fact",

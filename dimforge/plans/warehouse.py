@@ -135,12 +135,13 @@ class Warehouse:
     """A warehouse folder: versioned target tables and the batch audit ledger."""
 
     def __init__(self, spark: SparkSession, root: str, extracts: Extracts, clock: LoadClock = LoadClock(),
-                 run_id: str | None = None):
+                 run_id: str | None = None, resume: bool = False):
+        """Open the warehouse at ``root``; ``resume`` reads an existing ledger there."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.extracts = extracts
         self.clock = clock
-        self.ledger = Ledger(spark, f"{self.root}/dim_batch_audit", run_id)
+        self.ledger = Ledger(spark, f"{self.root}/dim_batch_audit", run_id, existing=resume)
         unknown = schemas.unknown_members(clock.user)
 
         def initial(name: str) -> Callable[[], DataFrame]:
@@ -151,6 +152,40 @@ class Warehouse:
         self.store = TableStore(spark, self.root, {n: initial(n) for n in schemas.SPECS})
         self.store.restore(self.ledger.published_tables())
 
+    def fork(self, root: str, without: tuple[str, ...] = (), clock: LoadClock | None = None,
+             extracts: Extracts | None = None) -> "Warehouse":
+        """A new warehouse folder with its own ledger that starts from this one's tables.
+
+        Tables listed in ``without`` start empty (unknown member only), so a
+        load can be run as a first load against the other published tables.
+        """
+        other = Warehouse(self.spark, root, extracts or self.extracts, clock or self.clock)
+        other.store.restore({t: p for t, p in self.ledger.published_tables().items() if t not in without})
+        return other
+
+    @classmethod
+    def resume(cls, spark: SparkSession, root: str, extracts: Extracts, clock: LoadClock = LoadClock()) -> "Warehouse":
+        """Reopen a warehouse whose run stopped, to finish that run.
+
+        Batches the stopped run left open (status R) are closed F, since
+        their versions were never published; the run id is kept so that
+        :func:`run_all` with ``skip_done`` runs only the loads not yet done.
+        """
+        probe = Ledger(spark, f"{root.rstrip('/')}/dim_batch_audit")
+        run_ids = [e["run_id"] for e in probe._events if e["run_id"]]
+        wh = cls(spark, root, extracts, clock, run_id=run_ids[-1] if run_ids else None, resume=True)
+        for batch in wh.ledger.open_batches():
+            wh.ledger.close(batch, "F", None, None, None, message="INTERRUPTED: the run stopped before this batch closed")
+        return wh
+
+    def completed_in_run(self) -> set[str]:
+        """Loads closed S by this warehouse's current run id."""
+        done = set()
+        for e in self.ledger._events:
+            if e["status_code"] == "S" and e["run_id"] == self.ledger.run_id and e["published"]:
+                done.update(LOAD_BY_DESC.get(e["batch_desc"], ()))
+        return done
+
     def table(self, name: str) -> DataFrame:
         """The current version of a target table (its unknown member only, before any load)."""
         return self.store.read(name).select(*schemas.SPECS[name].columns)
@@ -158,8 +193,18 @@ class Warehouse:
     def ledger_frame(self) -> DataFrame:
         return self.ledger.frame()
 
-    def run(self, load: str | Load, batch_sk: int | None = None, **options) -> LoadResult:
-        """Run one load as one audited batch; raises :class:`LoadFailed` after recording F."""
+    def run(self, load: str | Load, batch_sk: int | None = None, clock: LoadClock | None = None,
+            extracts: Extracts | None = None, **options) -> LoadResult:
+        """Run one load as one audited batch; raises :class:`LoadFailed` after recording F.
+
+        ``clock`` and ``extracts`` replace the warehouse's own for this run
+        (a later snapshot, a later load date); ``options`` reach the load
+        (type-2 options, ``overlap`` for daily facts, ``versions`` for lookups).
+        """
+        if clock is not None:
+            self.clock = clock
+        if extracts is not None:
+            self.extracts = extracts
         spec = LOADS[load] if isinstance(load, str) else load
         batch = self.ledger.open(spec.description, batch_sk)
         ctx = LoadContext(self, batch, options)
@@ -335,6 +380,7 @@ LOAD_ORDER = (
     Load("incident_fact", "LOAD: INCIDENT_FACT", "incident_fact", build_incident_fact),
 )
 LOADS = {load.name: load for load in LOAD_ORDER}
+LOAD_BY_DESC = {load.description: (load.name,) for load in LOAD_ORDER}
 
 # Which published tables each load reads.
 DEPENDS_ON = {

@@ -57,12 +57,13 @@ MESSAGE_LENGTH = 500
 class Ledger:
     """Batch audit ledger stored under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, run_id: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, run_id: str | None = None, existing: bool = True):
         self.spark = spark
         self.path = path.rstrip("/")
         self.run_id = run_id or uuid.uuid4().hex
         self._events: list[dict] = []
-        self._load_existing()
+        if existing:
+            self._load_existing()
         if not self._events:
             # The unknown batch keeps max(batch_sk) defined for the first load.
             self._append(

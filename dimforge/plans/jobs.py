@@ -150,6 +150,7 @@ def warehouse_initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build every dimension and fact in dependency order; returns the ledger."""
     wh = new_warehouse(spark, sf_dir, "initial")
     run_all(wh)
+    _FIRST_LOADS.setdefault((spark.sparkContext.applicationId, sf_dir), wh)
     return wh.ledger_frame().select(*_LEDGER_OUT)
 
 

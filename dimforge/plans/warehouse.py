@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import contextlib
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -207,6 +208,10 @@ class Warehouse:
             self.extracts = extracts
         spec = LOADS[load] if isinstance(load, str) else load
         batch = self.ledger.open(spec.description, batch_sk)
+        return self.execute(spec, batch, **options)
+
+    def execute(self, spec: Load, batch: int, **options) -> LoadResult:
+        """Run ``spec`` in the already opened ``batch`` and close it S or F."""
         ctx = LoadContext(self, batch, options)
         try:
             spec.build(ctx)
@@ -410,17 +415,50 @@ def loads_needed(targets: list[str]) -> list[str]:
     return [load.name for load in LOAD_ORDER if load.name in need]
 
 
-def run_all(wh: Warehouse, loads: list[str] | None = None, skip_done: bool = False) -> list[LoadResult]:
+def load_levels(names: list[str]) -> list[list[str]]:
+    """Split loads, in order, into consecutive groups whose members depend only on earlier groups.
+
+    Keeping the groups consecutive keeps batch keys in load order even
+    though the members of a group run at the same time.
+    """
+    out: list[list[str]] = []
+    for name in names:
+        if out and not set(DEPENDS_ON.get(name, ())) & set(out[-1]):
+            out[-1].append(name)
+        else:
+            out.append([name])
+    return out
+
+
+def run_all(wh: Warehouse, loads: list[str] | None = None, skip_done: bool = False,
+            concurrency: int = 4) -> list[LoadResult]:
     """Run ``loads`` (default: every load) in dependency order, one batch each.
 
-    With ``skip_done`` a load whose table was already published by a
-    successful batch of this warehouse's current run is not run again, which
-    lets an interrupted run be resumed.
+    Loads that do not depend on each other run concurrently as separate
+    Spark jobs (``concurrency`` at a time); batches are still opened in load
+    order, so batch keys follow the dependency order. With ``skip_done`` a
+    load already completed by this warehouse's current run is not run
+    again, which lets an interrupted run be resumed. The first failure is
+    raised once its level has finished.
     """
-    results = []
     done = wh.completed_in_run() if skip_done else set()
-    for name in loads or [load.name for load in LOAD_ORDER]:
-        if name in done:
-            continue
-        results.append(wh.run(name))
+    todo = [n for n in (loads or [load.name for load in LOAD_ORDER]) if n not in done]
+    results: list[LoadResult] = []
+    for level in load_levels(todo):
+        batches = [(LOADS[name], wh.ledger.open(LOADS[name].description)) for name in level]
+        if concurrency > 1 and len(batches) > 1:
+            with ThreadPoolExecutor(max_workers=concurrency) as pool:
+                futures = [pool.submit(wh.execute, spec, batch) for spec, batch in batches]
+            outcomes = [f.exception() or f.result() for f in futures]
+        else:
+            outcomes = []
+            for spec, batch in batches:
+                try:
+                    outcomes.append(wh.execute(spec, batch))
+                except LoadFailed as exc:
+                    outcomes.append(exc)
+        for outcome in outcomes:
+            if isinstance(outcome, BaseException):
+                raise outcome
+            results.append(outcome)
     return results

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -62,6 +63,7 @@ class Ledger:
         self.path = path.rstrip("/")
         self.run_id = run_id or uuid.uuid4().hex
         self._events: list[dict] = []
+        self._lock = threading.RLock()
         if existing:
             self._load_existing()
         if not self._events:
@@ -82,10 +84,11 @@ class Ledger:
         self._events = sorted((r.asDict() for r in rows), key=lambda r: r["event_seq"])
 
     def _append(self, event: dict) -> None:
-        event = {**event, "event_seq": len(self._events)}
-        row = tuple(event.get(f.name) for f in EVENT_SCHEMA.fields)
-        self.spark.createDataFrame([row], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-        self._events.append(event)
+        with self._lock:
+            event = {**event, "event_seq": len(self._events)}
+            row = tuple(event.get(f.name) for f in EVENT_SCHEMA.fields)
+            self.spark.createDataFrame([row], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+            self._events.append(event)
 
     def state(self, batch_sk: int) -> dict | None:
         latest = None
@@ -99,6 +102,10 @@ class Ledger:
 
     def open(self, desc: str, batch_sk: int | None = None) -> int:
         """Open a batch with status R; returns its key (``max + 1`` unless given)."""
+        with self._lock:
+            return self._open(desc, batch_sk)
+
+    def _open(self, desc: str, batch_sk: int | None) -> int:
         key = self.max_batch() + 1 if batch_sk is None else batch_sk
         if self.state(key) is not None:
             raise ValueError(f"batch {key} already exists")

@@ -70,8 +70,9 @@ class Ledger:
             # The unknown batch keeps max(batch_sk) defined for the first load.
             self._append(
                 dict(
-                    batch_sk=-1, batch_desc="DEFAULT", start_dt=dt.datetime(1900, 1, 1), end_dt=dt.datetime(1900, 1, 1),
-                    status_code="S", row_insert_count=0, row_update_count=0, row_delete_count=0, message=None,
+                    batch_sk=-1, batch_desc="DEFAULT BATCH", start_dt=dt.datetime(1900, 1, 1),
+                    end_dt=dt.datetime(1900, 1, 1), status_code="S", row_insert_count=0, row_update_count=0,
+                    row_delete_count=0, message="",
                     run_id=None, published=None,
                 )
             )

@@ -161,7 +161,7 @@ class Warehouse:
         load can be run as a first load against the other published tables.
         """
         other = Warehouse(self.spark, root, extracts or self.extracts, clock or self.clock)
-        other.store.restore({t: p for t, p in self.ledger.published_tables().items() if t not in without})
+        other.store.restore({t: p for t, p in self.store.current().items() if t not in without})
         return other
 
     @classmethod

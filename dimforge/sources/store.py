@@ -40,6 +40,10 @@ class TableStore:
             return self._initial[table]()
         return self.spark.read.parquet(path)
 
+    def current(self) -> dict[str, str]:
+        """Every table's current version path."""
+        return dict(self._current)
+
     def publish(self, table: str, path: str) -> None:
         self._current[table] = path
 

@@ -168,7 +168,7 @@ WORK_ENROLL_FACT = _spec(
     "work_enroll_fact",
     [("childid", _l), ("type", _s), ("dateofoccurrence", _d), ("newprimaryprogram", IntegerType()), ("id", _l),
      ("row_rank", IntegerType())],
-    ["childid", "row_rank"],
+    ["childid", "type", "dateofoccurrence", "newprimaryprogram", "id"],
     ["childid", "type", "dateofoccurrence", "newprimaryprogram"],
     {"type": 25},
     unique_by_construction=True,

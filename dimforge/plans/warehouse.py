@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from dimforge.operators.contracts import TableSpec, conform, duplicate_key_rows, row_check_metrics
 from dimforge.operators.dimensions import literal_rows, stamp_lineage
 from dimforge.operators.keys import checkpointed
+from dimforge.operators.scd2 import KIND as SCD2_KIND
 from dimforge.operators.scd2 import Scd2Options, scd2_counts, scd2_merge
 from dimforge.plans import dimensions as dims
 from dimforge.plans import facts
@@ -87,17 +88,30 @@ class LoadContext:
         yield
 
     def write(self, spec: TableSpec, frame: DataFrame, metrics: list[Column] | None = None,
-              counted: bool = True) -> str:
+              counted: bool = True, fresh: Column | None = None) -> str:
         """Write ``frame`` as the batch's new version of ``spec``; returns its path (not yet published).
 
         ``metrics`` are observed during the write and name the counts they
         give (inserted, updated, deleted); by default every row written
-        counts as inserted. The per-row contract checks ride along; the key
-        check reads the written version unless the plan makes keys unique.
+        counts as inserted. The per-row contract checks ride along. For a
+        dimension, ``fresh`` flags the rows this batch adds: their keys must
+        run densely above every older key, which (the older version having
+        passed the same check) proves the key unique without another pass.
+        Other tables without a key made unique by their plan get an
+        aggregate over the written version.
         """
         obs = Observation(f"{spec.name}_{self.batch}_{len(self.written)}")
         metrics = metrics if metrics is not None else [F.count(F.lit(1)).alias("inserted")]
-        observed = frame.observe(obs, *metrics, *row_check_metrics(spec))
+        key_metrics = []
+        if fresh is not None and spec.sk is not None:
+            sk = F.col(spec.sk)
+            key_metrics = [
+                F.min(F.when(fresh, sk)).alias("_key_min"),
+                F.max(F.when(fresh, sk)).alias("_key_max"),
+                F.count_if(fresh).alias("_key_n"),
+                F.max(F.when(~fresh, sk)).alias("_key_old_max"),
+            ]
+        observed = frame.observe(obs, *metrics, *row_check_metrics(spec), *key_metrics)
         extra = list(spec.partition_by)
         if "status_month" in extra and "status_month" not in frame.columns:
             date_col = [c for c in spec.columns if c.endswith("_date_sk")][0]
@@ -114,6 +128,11 @@ class LoadContext:
             raise ContractViolation(f"{spec.name}: {m['required_null']} rows with NULL in a required column")
         if m["too_long"]:
             raise ContractViolation(f"{spec.name}: {m['too_long']} rows with over-long text")
+        if key_metrics and m["_key_n"]:
+            old_max = -1 if m["_key_old_max"] is None else m["_key_old_max"]
+            if m["_key_min"] <= old_max or m["_key_max"] - m["_key_min"] + 1 != m["_key_n"]:
+                raise ContractViolation(f"{spec.name}: new keys {m['_key_min']}..{m['_key_max']} are not "
+                                        f"{m['_key_n']} dense keys above {old_max}")
         if not spec.unique_by_construction:
             dup = duplicate_key_rows(self.spark.read.parquet(path), spec).limit(1).collect()
             if dup:
@@ -232,7 +251,7 @@ def _append_members(ctx: LoadContext, spec: TableSpec, new: DataFrame, system: s
     old = ctx.table(spec.name).withColumn("_added", F.lit(False))
     stamped = stamp_lineage(new, user=ctx.clock.user, system=system, batch=ctx.batch, **lineage)
     frame = old.unionByName(stamped.withColumn("_added", F.lit(True)), allowMissingColumns=True)
-    ctx.write(spec, frame, [F.count_if(F.col("_added")).alias("inserted")])
+    ctx.write(spec, frame, [F.count_if(F.col("_added")).alias("inserted")], fresh=F.col("_added"))
 
 
 def build_dim_date(ctx: LoadContext) -> None:
@@ -286,7 +305,7 @@ def _scd2_load(ctx: LoadContext, spec: TableSpec, scd, stage_fn: Callable[[], Da
                               if k in ctx.options})
         merged = scd2_merge(ctx.table(spec.name), stage, scd, ctx.clock, ctx.batch, opts)
     with ctx.step("INSERT: "):
-        ctx.write(spec, merged, scd2_counts())
+        ctx.write(spec, merged, scd2_counts(), fresh=F.col(SCD2_KIND).isNotNull())
 
 
 def build_dim_person(ctx: LoadContext) -> None:

@@ -36,7 +36,7 @@ def site_visit_pass_rate_by_school_year(fact: DataFrame, dim_school: DataFrame)
         )
         .select(
             "fms_school_id", "year", "reviews", "passed",
-            (F.col("passed") / F.col("reviews")).cast("double").alias("pass_rate"), "mean_score",
+            (F.col("passed").cast("double") / F.col("reviews").cast("double")).alias("pass_rate"), "mean_score",
         )
     )
 
@@ -62,7 +62,7 @@ def incidents_by_market_year(fact: DataFrame, dim_school: DataFrame, dim_market:
     return per_school.groupBy("school_market_name", "year").agg(
         F.sum("n").cast("long").alias("incident_count"),
         F.count(F.lit(1)).alias("schools"),
-        (F.max("n") / F.sum("n")).cast("double").alias("top_school_share"),
+        (F.max("n").cast("double") / F.sum("n").cast("double")).alias("top_school_share"),
     )
 
 
@@ -271,8 +271,8 @@ def school_capacity_utilization_daily(fact: DataFrame, dim_status: DataFrame, di
         "date_value",
         "enrolled",
         "capacity",
-        F.when(F.col("capacity") == 0, F.lit(None)).otherwise(F.col("enrolled") / F.col("capacity"))
-        .cast("double").alias("utilization"),
+        F.when(F.col("capacity") == 0, F.lit(None).cast("double"))
+        .otherwise(F.col("enrolled").cast("double") / F.col("capacity").cast("double")).alias("utilization"),
     )
 
 

@@ -23,7 +23,7 @@ def events_to_intervals(
     terminal: Sequence[str],
     open_ended: Sequence[str],
     open_end: dt.date | dt.datetime,
-    seq_col: str = "seq",
+    seq_col: str | None = "seq",
     end_col: str = "end",
     rank_col: str | None = None,
 ) -> DataFrame:
@@ -32,8 +32,8 @@ def events_to_intervals(
     An entity's last event ends at its own start if its type is terminal, at
     ``open_end`` (the load date) if it is open-ended, and otherwise has a
     NULL end and covers nothing. Types compare as text keys. The result
-    keeps every event column and adds ``seq_col``, ``next_<start_col>``,
-    ``has_next`` and ``end_col``. When the events already carry a dense
+    keeps every event column and adds ``seq_col`` (unless it is None),
+    ``next_<start_col>``, ``has_next`` and ``end_col``. When the events already carry a dense
     per-entity rank in ``rank_col``, ``order`` is ignored and the next event
     is found by that rank.
     """

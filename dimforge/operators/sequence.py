@@ -43,7 +43,7 @@ def sequence_within(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[SortKey],
-    seq_col: str = "seq",
+    seq_col: str | None = "seq",
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Number each entity's rows 1, 2, ... in ``order`` and attach its next row.
@@ -53,23 +53,28 @@ def sequence_within(
     ``has_next``. Built from one global dense index: an entity's first index
     comes from a partial aggregate, and the next row is an equi-join on
     ``index + 1`` whose key is unique, so no entity is ever held by one task.
+    With ``seq_col`` None the rows are not numbered, which saves the
+    aggregate and its join when only the next row is needed.
     """
     indexed = dense_index(df, [*keys, *order], "_sq_g")
-    firsts = indexed.groupBy(*keys).agg(F.min("_sq_g").alias("_sq_g0"))
     following = indexed.select(
         (F.col("_sq_g") - 1).alias("_sq_g"),
         *[F.col(k).alias(f"_sq_nk_{k}") for k in keys],
         *[F.col(c).alias(f"next_{c}") for c in carry],
     )
-    joined = indexed.join(firsts, list(keys), "inner").join(following, "_sq_g", "left")
+    joined = indexed
+    if seq_col is not None:
+        joined = joined.join(indexed.groupBy(*keys).agg(F.min("_sq_g").alias("_sq_g0")), list(keys), "inner")
+    joined = joined.join(following, "_sq_g", "left")
     same: Column = F.lit(True)
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"_sq_nk_{k}"))
     out = joined.withColumn("has_next", F.coalesce(same, F.lit(False)))
     for c in carry:
         out = out.withColumn(f"next_{c}", F.when(F.col("has_next"), F.col(f"next_{c}")))
-    out = out.withColumn(seq_col, (F.col("_sq_g") - F.col("_sq_g0") + 1).cast("int"))
-    return out.drop("_sq_g", "_sq_g0", *[f"_sq_nk_{k}" for k in keys])
+    if seq_col is not None:
+        out = out.withColumn(seq_col, (F.col("_sq_g") - F.col("_sq_g0") + 1).cast("int")).drop("_sq_g0")
+    return out.drop("_sq_g", *[f"_sq_nk_{k}" for k in keys])
 
 
 def next_by_rank(df: DataFrame, keys: Sequence[str], rank_col: str, carry: Sequence[str]) -> DataFrame:

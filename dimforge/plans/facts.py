@@ -47,12 +47,13 @@ def _day_range(col: str, lo: dt.date, hi: dt.date) -> Column:
 # --------------------------------------------------------------------------- employment
 
 
-def employment_intervals(events: DataFrame, clock: LoadClock) -> DataFrame:
+def employment_intervals(events: DataFrame, clock: LoadClock, numbered: bool = True) -> DataFrame:
     """Employment events as intervals: (employeeid, seq, type, start_ts, end_ts, has_next, next_start_ts).
 
     Events from 1988-01-01 up to the load time count. Per employee they are
     ordered by time, then type descending as a text key (so on one day a
-    SEPARATION precedes a HIRE, which precedes an ACTIVE).
+    SEPARATION precedes a HIRE, which precedes an ACTIVE). With ``numbered``
+    False the ``seq`` column is left out and not computed.
     """
     ev = events.filter(
         (F.col("dateofoccurrence") >= F.lit(EMPLOYMENT_EVENTS_FROM)) & (F.col("dateofoccurrence") <= F.lit(clock.as_of))
@@ -66,9 +67,11 @@ def employment_intervals(events: DataFrame, clock: LoadClock) -> DataFrame:
         EMPLOYMENT_TERMINAL,
         EMPLOYMENT_OPEN,
         clock.as_of,
+        seq_col="seq" if numbered else None,
         end_col="end_ts",
     )
-    return iv.select("employeeid", "seq", "type", "start_ts", "end_ts", "has_next", "next_start_ts")
+    seq = ["seq"] if numbered else []
+    return iv.select("employeeid", *seq, "type", "start_ts", "end_ts", "has_next", "next_start_ts")
 
 
 def _last_day(end: str, next_start: str, overlap: bool, is_date: bool) -> Column:
@@ -93,7 +96,7 @@ def employment_fact_rows(
     ``overlap`` False an interval followed by another event stops the day
     before that event's date, so a change day carries only the new status.
     """
-    iv = employment_intervals(events, clock)
+    iv = employment_intervals(events, clock, numbered=False)
     first = first_covered_day(F.col("start_ts"), iv.schema["start_ts"].dataType)
     last = _last_day("end_ts", "next_start_ts", overlap, is_date=False)
     iv = iv.select("employeeid", "type", first.alias("first_day"), last.alias("last_day"))

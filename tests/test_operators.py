@@ -49,6 +49,18 @@ def test_sequence_within_matches_brute_force(spark):
             assert out[i] == (pos + 1, nxt is not None, nxt)
 
 
+
+def test_sequence_within_unnumbered_keeps_next_rows(spark):
+    rows = _rows(300, seed=11) + [(None, 1, 1000), (None, 2, 1001)]
+    df = spark.createDataFrame(rows, "k long, v long, id long")
+    numbered = {r.id: (r.has_next, r.next_id) for r in sequence_within(df, ["k"], ["v", "id"], carry=["id"]).collect()}
+    plain = sequence_within(df, ["k"], ["v", "id"], seq_col=None, carry=["id"])
+    assert "seq" not in plain.columns
+    got = {r.id: (r.has_next, r.next_id) for r in plain.collect()}
+    # NULL keys form one entity when only the next row is needed.
+    assert got.pop(1000) == (True, 1001) and got.pop(1001) == (False, None)
+    assert got == numbered
+
 def test_first_and_latest_per_key(spark):
     df = spark.createDataFrame(
         [(1, dt.datetime(2020, 1, 1), 5), (1, dt.datetime(2020, 1, 1), None), (1, dt.datetime(2019, 1, 1), 9),

@@ -99,20 +99,3 @@ def assign_surrogate_keys(
     """
     keyed = dense_index(rows, order, sk, start=after + 1, partitions=partitions)
     return keyed.select(sk, *[c for c in rows.columns if c != sk])
-
-
-def lookup_surrogate_key(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: Column,
-    take: Sequence[str | Column],
-) -> DataFrame:
-    """Swap a natural key for a dimension's surrogate key(s) by an inner join.
-
-    Facts whose key matches no dimension row are dropped; a key matching
-    several versions yields one row per version. Which join strategy runs is
-    left to the planner: a small dimension is broadcast after its size is
-    checked, a large one is sort-merge joined and AQE splits skewed keys.
-    """
-    joined = facts.join(dim, on, "inner")
-    return joined.select(*[c for c in facts.columns], *take)

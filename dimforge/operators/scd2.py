@@ -103,7 +103,6 @@ def scd2_merge(
     vt = spec.validity_type
     nk, sk = spec.nk, spec.sk
     high = F.lit(HIGH_DATE).cast(vt)
-    attrs = [c for c in stage.columns]
 
     cur = current_rows(dim, HIGH_DATE)
     cur_cmp = cur.select(*[F.col(c).alias("_d_" + c) for c in [nk, *spec.tracked]])
@@ -161,7 +160,6 @@ def scd2_merge(
         missing.alias(EXPIRED_MISSING),
     )
     new_rows = keyed.withColumn(EXPIRED_MISSING, F.lit(False)).select(*dim.columns, KIND, EXPIRED_MISSING)
-    del attrs
     return old.unionByName(new_rows)
 
 

@@ -314,13 +314,14 @@ def school_capacity_utilization_daily(spark: SparkSession, sf_dir: str) -> DataF
 
 def employee_status_on_date(spark: SparkSession, sf_dir: str, day: dt.date = dt.date(2019, 7, 1)) -> DataFrame:
     wh = _fl(spark, sf_dir)
-    return reports.employee_status_on_date(wh.table("franchise_employment_fact"), wh.table("dim_franchise_employee"),
+    return reports.employee_status_on_date(wh.table_with_partitions("franchise_employment_fact"),
+                                           wh.table("dim_franchise_employee"),
                                            wh.table("dim_employment_status"), day)
 
 
 def child_status_on_date(spark: SparkSession, sf_dir: str, day: dt.date = dt.date(2019, 10, 15)) -> DataFrame:
     wh = _fl(spark, sf_dir)
-    return reports.child_status_on_date(wh.table("enrollment_fact"), wh.table("dim_child"),
+    return reports.child_status_on_date(wh.table_with_partitions("enrollment_fact"), wh.table("dim_child"),
                                         wh.table("dim_enrollment_status"), day)
 
 

@@ -276,10 +276,18 @@ def school_capacity_utilization_daily(fact: DataFrame, dim_status: DataFrame, di
     )
 
 
-def employee_status_on_date(fact: DataFrame, dim_employee: DataFrame, dim_status: DataFrame, day: dt.date) -> DataFrame:
+def _on_day(fact: DataFrame, date_col: str, day: dt.date) -> DataFrame:
+    """Rows of one calendar key; on a month-partitioned fact the month filter prunes every other folder."""
     key = day.year * 10000 + day.month * 100 + day.day
+    cond = F.col(date_col) == key
+    if "status_month" in fact.columns:
+        cond = cond & (F.col("status_month") == key // 100)
+    return fact.filter(cond)
+
+
+def employee_status_on_date(fact: DataFrame, dim_employee: DataFrame, dim_status: DataFrame, day: dt.date) -> DataFrame:
     return (
-        fact.filter(F.col("employment_status_date_sk") == key)
+        _on_day(fact, "employment_status_date_sk", day)
         .join(dim_employee.select("franchise_employee_sk", "fms_employee_id"), "franchise_employee_sk")
         .join(dim_status.select("employment_status_sk", "employment_status_desc"), "employment_status_sk")
         .select("fms_employee_id", "employment_status_desc")
@@ -288,9 +296,8 @@ def employee_status_on_date(fact: DataFrame, dim_employee: DataFrame, dim_status
 
 
 def child_status_on_date(fact: DataFrame, dim_child: DataFrame, dim_status: DataFrame, day: dt.date) -> DataFrame:
-    key = day.year * 10000 + day.month * 100 + day.day
     return (
-        fact.filter(F.col("enrollment_status_date_sk") == key)
+        _on_day(fact, "enrollment_status_date_sk", day)
         .join(dim_child.select("child_sk", "fms_child_id"), "child_sk")
         .join(dim_status.select("enrollment_status_sk", "enrollment_status_desc"), "enrollment_status_sk")
         .select("fms_child_id", "enrollment_status_desc", "program_sk")

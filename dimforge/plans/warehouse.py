@@ -210,6 +210,12 @@ class Warehouse:
         """The current version of a target table (its unknown member only, before any load)."""
         return self.store.read(name).select(*schemas.SPECS[name].columns)
 
+    def table_with_partitions(self, name: str) -> DataFrame:
+        """``table(name)`` plus the columns it is partitioned by, so filters on them skip whole folders."""
+        spec = schemas.SPECS[name]
+        df = self.store.read(name)
+        return df.select(*spec.columns, *[c for c in spec.partition_by if c in df.columns])
+
     def ledger_frame(self) -> DataFrame:
         return self.ledger.frame()
 

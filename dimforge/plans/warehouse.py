@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.operators.contracts import TableSpec, conform, duplicate_key_rows, row_check_metrics
-from dimforge.operators.dimensions import literal_rows, stamp_lineage
+from dimforge.operators.dimensions import current_rows, literal_rows, stamp_lineage
 from dimforge.operators.keys import checkpointed
 from dimforge.operators.scd2 import KIND as SCD2_KIND
 from dimforge.operators.scd2 import Scd2Options, scd2_counts, scd2_merge
@@ -341,6 +341,14 @@ def build_dim_franchise_employee(ctx: LoadContext) -> None:
     )
 
 
+def _lookup_versions(ctx: LoadContext, name: str) -> DataFrame:
+    """A dimension for key lookups: every version, or only current rows with ``versions="current"``."""
+    dim = ctx.table(name)
+    if ctx.options.get("versions", "all") == "current":
+        dim = current_rows(dim)
+    return dim
+
+
 def build_enrollment_fact(ctx: LoadContext) -> None:
     overlap = ctx.options.get("overlap", True)
     with ctx.step("WORK: "):
@@ -348,8 +356,9 @@ def build_enrollment_fact(ctx: LoadContext) -> None:
         work_path = ctx.write(schemas.WORK_ENROLL_FACT, work, counted=False)
     with ctx.step("LOAD: "):
         rows = facts.enrollment_fact_rows(
-            ctx.spark.read.parquet(work_path), ctx.source("child"), ctx.source("school"), ctx.table("dim_child"),
-            ctx.table("dim_school"), ctx.table("dim_enrollment_status"), ctx.clock, overlap=overlap,
+            ctx.spark.read.parquet(work_path), ctx.source("child"), ctx.source("school"),
+            _lookup_versions(ctx, "dim_child"), _lookup_versions(ctx, "dim_school"),
+            ctx.table("dim_enrollment_status"), ctx.clock, overlap=overlap,
         )
         stamped = stamp_lineage(rows, user=ctx.clock.user, system="FMS", batch=ctx.batch)
         ctx.write(schemas.ENROLLMENT_FACT, stamped)
@@ -375,11 +384,7 @@ def build_site_visit_fact(ctx: LoadContext) -> None:
 
 def build_incident_fact(ctx: LoadContext) -> None:
     with ctx.step("LOAD: "):
-        school = ctx.table("dim_school")
-        if ctx.options.get("versions", "all") == "current":
-            from dimforge.operators.dimensions import current_rows
-
-            school = current_rows(school)
+        school = _lookup_versions(ctx, "dim_school")
         rows = facts.incident_rows(
             ctx.source("incidentbase"), ctx.source("subjectbase"), school, ctx.table("dim_incident_type"), ctx.clock
         )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.storage import materialize
@@ -55,7 +55,7 @@ def measure_text(text: str | None) -> tuple[int, int, int, int, int]:
     )
 
 
-def _measure_column(text):
+def _measure_column(text: Column) -> Column:
     @F.pandas_udf(MEASURES)
     def measure(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([measure_text(x) for x in texts], columns=[m.split()[0] for m in MEASURES.split(", ")])
@@ -64,7 +64,7 @@ def _measure_column(text):
     return measure.asNondeterministic()(text)
 
 
-def _failed(min_words: int, max_repeat_percent: int):
+def _failed(min_words: int, max_repeat_percent: int) -> Column:
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
 

@@ -25,7 +25,7 @@ from dimforge.llm.perfect_hash import PerfectHash
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: A worker remembers the ids of this many pre-tokens and then starts anew.
-MEMORY = 1_000_000
+MEMORY = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

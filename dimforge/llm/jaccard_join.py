@@ -1,9 +1,9 @@
 """Exact join of documents whose sets of word shingles are similar, in the metric space of Jaccard distance.
 
 Unrelated texts are all at distance 1, where the triangle inequality says nothing. So the join first gathers the texts
-that can be related at all. For two sets to link, one of the first quarter of either's shingles must be among the
-other's, in any order that all documents share. Frequent shingles come last in that order, which leaves few meetings by
-chance. Sets that meet, directly or through others, form a region.
+that can be related at all. A set stays only if other sets have enough of its shingles, wherever they are. Of those that
+stay, two can link only if one of the rarest quarter of either's shingles is among the other's. Sets that meet in this
+way, directly or through others, form a region.
 
 A region is joined by pivots. Each set belongs to the Voronoi cell of its nearest pivot, and every set that the triangle
 inequality does not keep away from a cell is copied into it. Cells are joined in the same way until they hold one pivot;
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from dimforge.llm.graph import components, deal, runs
-from dimforge.llm.storage import materialize
+from dimforge.llm.storage import broadcast_if_small, materialize
 
 WORDS = 5
 #: Similarity at which documents link, in percent.
@@ -35,14 +35,18 @@ RADIUS = 1 - PERCENT / 100
 ROUNDING = 1e-5
 #: Every set is at most this far from some pivot of its region.
 REACH = 0.5
-#: Shingles in more than this share of all sets come last. There are at most (mean set size / share) of them.
-FREQUENT_SHARE = 1 / 5000
 #: Shingles that one task holds at a time.
 CHUNK = 2_000_000
-SCANNED = "doc_id long, n_shingles long, set_id long, repeats long"
-SCANNED_COLUMNS = ["doc_id", "n_shingles", "set_id", "repeats"]
+#: Shingles of one hash range, which are compared with each other at once.
+RANGE = 4_000_000
+#: Shingles of the regions, or parts of one, that are joined at a time.
+REGION = 4_000_000
 #: What a set weighs in a region besides its shingles, since distances are kept for each.
 SET_WEIGHT = 500
+#: Cells are joined one by one if together they hold at most this many times the sets of their region.
+MOST_COPIES = 1.5
+#: Stands for the sets of a shingle that repeats within a chunk.
+REPEATED = -(1 << 63)
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -66,11 +70,6 @@ def set_number(tokens: np.ndarray) -> int:
     return xxh3_64_intdigest(tokens.tobytes()) - (1 << 63)
 
 
-def needed(size: np.ndarray | int) -> np.ndarray | int:
-    """How many of its shingles a set must share with another to link with it."""
-    return -(-size * PERCENT // 100)
-
-
 def set_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[int], list[np.ndarray]]]:
     """A bounded number of shingles at a time: rows with ``n_shingles`` and ``set_id``, and their different sets."""
     for batch in batches:
@@ -90,108 +89,104 @@ def set_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame,
                 described, found, held, start = [], {}, 0, i
 
 
-def scan_sets(docs: DataFrame) -> DataFrame:
-    """A row for each row of ``docs`` (``doc_id``, ``n_shingles``, ``set_id``), and rows for shingles that repeat.
-
-    In the latter ``repeats`` is how many sets of one chunk have the shingle ``set_id``. Shingles that do not repeat
-    within a chunk of texts never leave it.
-    """
+def describe_sets(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``set_id`` (null for texts without words) of each row of ``docs``."""
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, _, sets in set_chunks(batches):
-            yield rows.assign(repeats=0)
-            if sets:
-                tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
-                often = counts > 1
-                frame = pd.DataFrame({"set_id": tokens[often].view(np.int64), "repeats": counts[often]})
-                yield frame.assign(doc_id=pd.array([None] * len(frame), "Int64"), n_shingles=0)[SCANNED_COLUMNS]
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, _, _ in set_chunks(batches):
+            yield rows
 
-    return docs.select("doc_id", "text").mapInPandas(scan, SCANNED)
+    return docs.select("doc_id", "text").mapInPandas(describe, "doc_id long, n_shingles long, set_id long")
 
 
-def frequent_shingles(scanned: DataFrame, n_documents: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that more than a fixed share of texts have, sorted, and their counts.
+def count_shared(docs: DataFrame, n_shingles: int) -> DataFrame:
+    """``set_id`` and ``n_shared``: how many of its shingles other sets have too, never fewer than there are.
 
-    The counts only set the order in which shingles are tried, so repeats that chunks could not see do no harm.
+    Shingles travel packed, by hash range, with a count for each set that they come from. A chunk of texts settles
+    among its own sets what it can and passes on each shingle once, so frequent ones do not pile up in a range.
     """
-    rows = (
-        scanned.filter("repeats > 0")
-        .groupBy("set_id")
-        .agg(F.sum("repeats").alias("n"))
-        .filter(F.col("n") > max(2, FREQUENT_SHARE * n_documents))
-        .toArrow()
-    )
-    tokens, counts = rows["set_id"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-    order = np.argsort(tokens)
-    return tokens[order], counts[order]
-
-
-def first_shingles(tokens: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The shingles of a set of which a linked set must have one: rare ones by hash, then frequent ones by count."""
-    n = len(tokens) - needed(len(tokens)) + 1
-    if not len(frequent):
-        return tokens[:n]
-    at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-    often = frequent[at] == tokens
-    rare = tokens[~often]
-    if len(rare) >= n:
-        return rare[:n]
-    late = tokens[often]
-    return np.concatenate([rare, late[np.lexsort((late, counts[at[often]]))][: n - len(rare)]])
-
-
-def pairs_of(tokens: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each different token the first set that has it, and for every other set with it a link to that one."""
-    order = np.lexsort((numbers, tokens))
-    tokens, numbers = tokens[order], numbers[order]
-    new = np.ones(len(tokens), bool)
-    new[1:] = tokens[1:] != tokens[:-1]
-    first = numbers[new][np.cumsum(new) - 1]
-    links = np.unique(np.stack([numbers[~new], first[~new]], axis=1), axis=0)
-    return tokens[new], numbers[new], links[links[:, 0] != links[:, 1]]
-
-
-def meetings(docs: DataFrame, n_shingles: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Pairs of sets (a, b) that connect all sets which have one of their first shingles in common.
-
-    A task pre-aggregates: whatever many of its sets share, it passes on once. Shingles travel packed, by hash range.
-    """
-    late = docs.sparkSession.sparkContext.broadcast(frequent)
-    ranges = n_shingles * (100 - PERCENT) // 100 // CHUNK + 1
-
-    def packed(part: int, kind: int, left: np.ndarray, right: np.ndarray) -> tuple[int, int, bytes, bytes]:
-        return part, kind, left.tobytes(), right.tobytes()
+    ranges = n_shingles // RANGE + 1
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, numbers, sets in set_chunks(batches):
             if not sets:
                 continue
-            firsts = [first_shingles(tokens, *late.value) for tokens in sets]
-            owners = np.repeat(np.array(numbers, np.int64), [len(x) for x in firsts])
-            tokens, owners, links = pairs_of(np.concatenate(firsts), owners)
+            owners = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+            tokens = np.concatenate(sets)
+            order = np.argsort(tokens)
+            tokens, owners = tokens[order], owners[order]
+            first = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+            several = np.diff(np.append(first, len(tokens))) > 1
+            settled = np.bincount(owners[np.repeat(several, np.diff(np.append(first, len(tokens))))], minlength=len(sets))
+            tokens, owners = tokens[first], np.where(several, len(sets), owners[first])
             part = (tokens % np.uint64(ranges)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            tokens, owners, part = tokens[order], owners[order], part[order]
-            rows = [packed(int(part[a]), 0, tokens[a:b], owners[a:b]) for a, b in runs(part)]
-            rows.append(packed(numbers[0] % ranges, 1, links[:, 0], links[:, 1]))
-            yield pd.DataFrame(rows, columns=["part", "kind", "left", "right"])
+            order = np.lexsort((owners, part))
+            tokens, owners, part = (tokens[order] // np.uint64(ranges)).astype(np.uint32), owners[order], part[order]
+            names = np.array([*numbers, REPEATED], np.int64)
+            rows = []
+            for start, end in runs(part):
+                own = np.array(runs(owners[start:end]))
+                lengths = (own[:, 1] - own[:, 0]).astype(np.uint32)
+                sources = names[owners[start + own[:, 0]]]
+                rows.append((int(part[start]), tokens[start:end].tobytes(), sources.tobytes(), lengths.tobytes()))
+            rows.append((numbers[0] % ranges, b"", names[:-1].tobytes(), settled.astype(np.uint32).tobytes()))
+            yield pd.DataFrame(rows, columns=["part", "tokens", "sources", "lengths"])
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        def column(name: str, kind: int, dtype: str) -> np.ndarray:
-            return np.frombuffer(b"".join(rows[name][rows["kind"] == kind]), dtype)
-
-        _, _, links = pairs_of(column("left", 0, "<u8"), column("right", 0, "<i8"))
-        a = np.concatenate([links[:, 0], column("left", 1, "<i8")])
-        return pd.DataFrame({"a": a, "b": np.concatenate([links[:, 1], column("right", 1, "<i8")])})
+        settled = rows["tokens"].map(len) == 0
+        column = lambda name, which, kind: np.frombuffer(b"".join(rows[name][which]), kind)
+        tokens = column("tokens", ~settled, np.uint32)
+        names, index = np.unique(column("sources", ~settled, np.int64), return_inverse=True)
+        owners = np.repeat(index.astype(np.int32), column("lengths", ~settled, np.uint32))
+        order = np.argsort(tokens, kind="stable")
+        ordered = owners[order]
+        shared = np.zeros(len(tokens), bool)
+        # Equal sets in different chunks do not make a shingle shared; a repeat within a chunk does.
+        if len(tokens):
+            new = np.append(True, tokens[order][1:] != tokens[order][:-1])
+            first = np.flatnonzero(new)
+            several = np.minimum.reduceat(ordered, first) != np.maximum.reduceat(ordered, first)
+            shared = several[np.cumsum(new) - 1]
+        counts = np.bincount(ordered[shared], minlength=len(names))
+        found = (counts > 0) & (names != REPEATED)
+        sources = np.append(names[found], column("sources", settled, np.int64))
+        numbers = np.append(counts[found], column("lengths", settled, np.uint32)).astype(np.uint32)
+        part = sources % ranges
+        order = np.argsort(part, kind="stable")
+        sources, numbers, part = sources[order], numbers[order], part[order]
+        replies = [(int(part[a]), sources[a:b].tobytes(), numbers[a:b].tobytes()) for a, b in runs(part)]
+        return pd.DataFrame(replies, columns=["part", "sources", "numbers"])
+
+    def total(rows: pd.DataFrame) -> pd.DataFrame:
+        names, index = np.unique(np.frombuffer(b"".join(rows["sources"]), np.int64), return_inverse=True)
+        numbers = np.bincount(index, np.frombuffer(b"".join(rows["numbers"]), np.uint32), len(names))
+        return pd.DataFrame({"set_id": names, "n_shared": numbers.astype(np.int64)})
 
     return (
         docs.select("text")
-        .mapInPandas(spread, "part long, kind int, left binary, right binary")
+        .mapInPandas(spread, "part long, tokens binary, sources binary, lengths binary")
         .groupBy("part")
-        .applyInPandas(meet, "a long, b long")
+        .applyInPandas(meet, "part long, sources binary, numbers binary")
+        .groupBy("part")
+        .applyInPandas(total, "set_id long, n_shared long")
     )
 
 
+def meetings(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect all ``sets`` (id, tokens) which have one of their rarest shingles in common.
+
+    Shingles of one set only come first and never meet, so they are counted but not followed further.
+    """
+    tokens = sets.select("id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    by_set = tokens.join(shared, "token").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("late"))
+    first = F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1
+    left = F.greatest(F.lit(0), first - (F.col("size") - F.size("late"))).cast("int")
+    firsts = by_set.select("id", F.explode(F.slice("late", F.lit(1), left)).alias("first")).select("id", "first.token")
+    lowest = firsts.groupBy("token").agg(F.min("id").alias("b"))
+    return firsts.join(lowest, "token").filter("id != b").select(F.col("id").alias("a"), "b").distinct()
+
+
 class Region:
     """Sets that may link with each other, and a label for each: equal once a chain of links was found."""
 
@@ -228,15 +223,18 @@ class Region:
             home[far[-1] < nearest] = len(far) - 1
             nearest = np.minimum(nearest, far[-1])
         margin = RADIUS + ROUNDING
+        cells = []
         for cell, distance in enumerate(far):
             own = home == cell
-            if not own.any():
-                continue
-            inside = (distance <= distance[own].max() + margin) & (distance <= nearest + 2 * margin)
-            if inside.all():
-                self.compare(members, distance)
-            elif inside.sum() > 1:
-                self.join(members[inside])
+            if own.any():
+                cells.append((distance <= distance[own].max() + margin) & (distance <= nearest + 2 * margin))
+        # Cells that copies from outside would fill are no easier to join than the whole.
+        if len(cells) > 1 and sum(inside.sum() for inside in cells) <= MOST_COPIES * len(members):
+            for inside in cells:
+                if inside.sum() > 1:
+                    self.join(members[inside])
+        else:
+            self.compare(members, far[0])
 
     def compare(self, members: np.ndarray, distance: np.ndarray) -> None:
         """Tie links among sets with known distances to one pivot; sets that already belong together are left out."""
@@ -252,7 +250,7 @@ def join_regions(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values(["component", "block_a", "block_b", "id"], ignore_index=True)
     found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
     for start, end in runs(*(rows[c].to_numpy() for c in ("component", "block_a", "block_b"))):
-        region = Region([np.frombuffer(x, "<u8") for x in rows["tokens"][start:end]])
+        region = Region(rows["tokens"][start:end].tolist())
         region.join(np.arange(end - start))
         ids = rows["id"].to_numpy()[start:end]
         found.append(pd.DataFrame({"a": ids, "b": ids[region.labels]}))
@@ -262,27 +260,27 @@ def join_regions(rows: pd.DataFrame) -> pd.DataFrame:
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id that links reach) for each row of ``docs``."""
     docs = docs.select("doc_id", "text")
-    scanned = materialize(scan_sets(docs), "sets")
-    described = scanned.filter("repeats = 0").drop("repeats")
-    n_documents, n_shingles = described.agg(F.count(F.lit(1)), F.sum("n_shingles")).first()
-    met = meetings(docs, n_shingles or 0, frequent_shingles(scanned, n_documents))
-    regions = components(met).withColumnRenamed("id", "set_id")
+    described = materialize(describe_sets(docs), "sets")
+    n_shingles = described.agg(F.sum("n_shingles")).first()[0] or 0
     chosen = materialize(
-        described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(regions, "set_id"), "chosen"
+        described.groupBy("set_id", "n_shingles")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .join(count_shared(docs, n_shingles), "set_id")
+        .filter(100 * F.col("n_shared") >= PERCENT * F.col("n_shingles"))
+        .select("doc_id", "set_id"),
+        "chosen",
     )
 
-    @F.pandas_udf("binary")
+    @F.pandas_udf("array<long>")
     def tokens(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: shingles(text).tobytes())
-
-    members = materialize(
-        docs.join(chosen, "doc_id")
-        .select(F.col("set_id").alias("id"), "component", tokens("text").alias("tokens"))
-        .withColumn("weight", F.octet_length("tokens") / 8 + SET_WEIGHT)
-        .dropDuplicates(["id"]),
-        "members",
+        return texts.map(lambda text: shingles(text).view(np.int64))
+
+    sets = materialize(
+        docs.join(broadcast_if_small(chosen), "doc_id").select(F.col("set_id").alias("id"), tokens("text").alias("tokens")).dropDuplicates(["id"]),
+        "chosen-sets",
     )
-    links = deal(members, "component", "weight", CHUNK).groupBy("portion").applyInPandas(join_regions, "a long, b long")
+    members = sets.join(components(meetings(sets)), "id").withColumn("weight", F.size("tokens") + SET_WEIGHT)
+    links = deal(members, "component", "weight", REGION).groupBy("portion").applyInPandas(join_regions, "a long, b long")
     linked = components(links).withColumnRenamed("id", "set_id")
     joined = materialize(
         described.join(linked, "set_id", "left").withColumn("class", F.coalesce("component", "set_id")), "joined"
@@ -297,7 +295,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, without those that a document with a smaller id stands for."""
     found = similar_documents(docs)
     copies = materialize(found.filter("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct(), "copies")
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    return docs.join(broadcast_if_small(copies), F.col("doc_id") == F.col("copy"), "left_anti")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Tables of a few numbers per row are sent to every executor up to this many rows, some 30 MB.
+BROADCAST_ROWS = 1_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,3 +38,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df``, a table of a few numbers per row, marked for broadcast if it was counted to be small.
+
+    Beyond that Spark shuffles both sides of the join, which is right for any size.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

@@ -26,8 +26,10 @@ from dimforge.llm.storage import new_folder
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 #: A worker remembers the ids of this many words and then starts anew.
-MEMORY = 1_000_000
-SEGMENT_IDS = 1 << 22
+MEMORY = 500_000
+#: Characters that are split into words at a time.
+CHARACTERS = 1_000_000
+SEGMENT_IDS = 1 << 21
 SEGMENTS = "part int, number long, doc_ids array<long>, ends array<long>, codes binary"
 #: These end a word for Python but not for the vocabulary's patterns.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -47,13 +49,21 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids (little-endian unsigned 32-bit) of each text."""
-        split = [[t] if any(s in t for s in SEPARATORS) else t.split() for t in texts]
-        if len(self.known) >= MEMORY:
-            self.known.clear()
-        if new := list(set().union(*split).difference(self.known)):
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        encoded: list[bytes] = []
+        while len(encoded) < len(texts):
+            split, held = [], 0
+            for text in texts[len(encoded) :]:
+                split.append([text] if any(s in text for s in SEPARATORS) else text.split())
+                held += len(text)
+                if held >= CHARACTERS:
+                    break
+            if len(self.known) >= MEMORY:
+                self.known.clear()
+            if new := list(set().union(*split).difference(self.known)):
+                for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+                    self.known[word] = np.array(found.ids, "<u4").tobytes()
+            encoded += [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return encoded
 
 
 def read_vocabulary(path: str) -> WordEncoder:

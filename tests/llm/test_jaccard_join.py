@@ -46,6 +46,8 @@ def test_classes_equal_brute_force(spark, monkeypatch):
     expected = expected_classes(texts)
     for chunk in (jaccard_join.CHUNK, 3000):
         monkeypatch.setattr(jaccard_join, "CHUNK", chunk)
+        monkeypatch.setattr(jaccard_join, "REGION", 2 * chunk)
+        monkeypatch.setattr(jaccard_join, "RANGE", chunk)
         found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_documents(docs).collect()}
         assert found == expected
     kept = jaccard_join.keep_one_of_each(docs)

@@ -50,13 +50,14 @@ def _day_range(col: str, lo: dt.date, hi: dt.date) -> Column:
 def employment_intervals(events: DataFrame, clock: LoadClock, numbered: bool = True) -> DataFrame:
     """Employment events as intervals: (employeeid, seq, type, start_ts, end_ts, has_next, next_start_ts).
 
-    Events from 1988-01-01 up to the load time count. Per employee they are
+    Events from 1988-01-01 up to the start of the load date count. Per employee they are
     ordered by time, then type descending as a text key (so on one day a
     SEPARATION precedes a HIRE, which precedes an ACTIVE). With ``numbered``
     False the ``seq`` column is left out and not computed.
     """
+    load_date = dt.datetime.combine(clock.today, dt.time())
     ev = events.filter(
-        (F.col("dateofoccurrence") >= F.lit(EMPLOYMENT_EVENTS_FROM)) & (F.col("dateofoccurrence") <= F.lit(clock.as_of))
+        (F.col("dateofoccurrence") >= F.lit(EMPLOYMENT_EVENTS_FROM)) & (F.col("dateofoccurrence") <= F.lit(load_date))
     ).select("employeeid", "type", F.col("dateofoccurrence").alias("start_ts"))
     iv = events_to_intervals(
         ev,
@@ -66,7 +67,7 @@ def employment_intervals(events: DataFrame, clock: LoadClock, numbered: bool = T
         "type",
         EMPLOYMENT_TERMINAL,
         EMPLOYMENT_OPEN,
-        clock.as_of,
+        load_date,
         seq_col="seq" if numbered else None,
         end_col="end_ts",
     )

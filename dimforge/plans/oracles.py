@@ -2,8 +2,7 @@
 
 Each statement lives in ``sql/<name>.sql`` beside this module and runs on
 DuckDB over the source extracts registered as views under their table
-names. They are written the plain way (self-joins on rank, BETWEEN joins
-against a calendar) so that they check the Spark rewrites independently.
+names.
 """
 
 from __future__ import annotations

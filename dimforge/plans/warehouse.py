@@ -63,6 +63,8 @@ class LoadContext:
     wh: "Warehouse"
     batch: int
     options: dict
+    clock: LoadClock
+    extracts: Extracts
     prefix: str = ""
     counts: dict = field(default_factory=lambda: {"inserted": 0, "updated": 0, "deleted": 0})
     written: dict = field(default_factory=dict)
@@ -71,12 +73,8 @@ class LoadContext:
     def spark(self) -> SparkSession:
         return self.wh.spark
 
-    @property
-    def clock(self) -> LoadClock:
-        return self.wh.clock
-
     def source(self, name: str) -> DataFrame:
-        return self.wh.extracts.table(name)
+        return self.extracts.table(name)
 
     def table(self, name: str) -> DataFrame:
         return self.wh.table(name)
@@ -155,13 +153,13 @@ class Warehouse:
     """A warehouse folder: versioned target tables and the batch audit ledger."""
 
     def __init__(self, spark: SparkSession, root: str, extracts: Extracts, clock: LoadClock = LoadClock(),
-                 run_id: str | None = None, resume: bool = False):
-        """Open the warehouse at ``root``; ``resume`` reads an existing ledger there."""
+                 run_id: str | None = None):
+        """Open the warehouse at ``root``: its ledger and tables if it has any, so that later loads build on them."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.extracts = extracts
         self.clock = clock
-        self.ledger = Ledger(spark, f"{self.root}/dim_batch_audit", run_id, existing=resume)
+        self.ledger = Ledger(spark, f"{self.root}/dim_batch_audit", run_id)
         unknown = schemas.unknown_members(clock.user)
 
         def initial(name: str) -> Callable[[], DataFrame]:
@@ -193,7 +191,7 @@ class Warehouse:
         """
         probe = Ledger(spark, f"{root.rstrip('/')}/dim_batch_audit")
         run_ids = [e["run_id"] for e in probe._events if e["run_id"]]
-        wh = cls(spark, root, extracts, clock, run_id=run_ids[-1] if run_ids else None, resume=True)
+        wh = cls(spark, root, extracts, clock, run_id=run_ids[-1] if run_ids else None)
         for batch in wh.ledger.open_batches():
             wh.ledger.close(batch, "F", None, None, None, message="INTERRUPTED: the run stopped before this batch closed")
         return wh
@@ -227,17 +225,16 @@ class Warehouse:
         (a later snapshot, a later load date); ``options`` reach the load
         (type-2 options, ``overlap`` for daily facts, ``versions`` for lookups).
         """
-        if clock is not None:
-            self.clock = clock
-        if extracts is not None:
-            self.extracts = extracts
         spec = LOADS[load] if isinstance(load, str) else load
+        if unknown := options.keys() - OPTIONS.get(spec.name, set()):
+            raise TypeError(f"{spec.name} takes no option {', '.join(sorted(unknown))}")
         batch = self.ledger.open(spec.description, batch_sk)
-        return self.execute(spec, batch, **options)
+        return self.execute(spec, batch, clock, extracts, **options)
 
-    def execute(self, spec: Load, batch: int, **options) -> LoadResult:
+    def execute(self, spec: Load, batch: int, clock: LoadClock | None = None, extracts: Extracts | None = None,
+                **options) -> LoadResult:
         """Run ``spec`` in the already opened ``batch`` and close it S or F."""
-        ctx = LoadContext(self, batch, options)
+        ctx = LoadContext(self, batch, options, clock or self.clock, extracts or self.extracts)
         try:
             spec.build(ctx)
         except Exception as exc:
@@ -328,16 +325,16 @@ def build_dim_school(ctx: LoadContext) -> None:
 def build_dim_child(ctx: LoadContext) -> None:
     _scd2_load(
         ctx, schemas.DIM_CHILD, dims.CHILD,
-        lambda: dims.stage_child(ctx.source("child"), ctx.source("school"), ctx.table("dim_person"),
-                                 ctx.table("dim_school")),
+        lambda: dims.stage_child(ctx.source("child"), ctx.source("school"), _lookup_versions(ctx, "dim_person"),
+                                 _lookup_versions(ctx, "dim_school")),
     )
 
 
 def build_dim_franchise_employee(ctx: LoadContext) -> None:
     _scd2_load(
         ctx, schemas.DIM_FRANCHISE_EMPLOYEE, dims.FRANCHISE_EMPLOYEE,
-        lambda: dims.stage_franchise_employee(ctx.source("employee"), ctx.source("school"), ctx.table("dim_person"),
-                                              ctx.table("dim_school")),
+        lambda: dims.stage_franchise_employee(ctx.source("employee"), ctx.source("school"),
+                                              _lookup_versions(ctx, "dim_person"), _lookup_versions(ctx, "dim_school")),
     )
 
 
@@ -367,8 +364,8 @@ def build_enrollment_fact(ctx: LoadContext) -> None:
 def build_employment_fact(ctx: LoadContext) -> None:
     with ctx.step("LOAD: "):
         rows = facts.employment_fact_rows(
-            ctx.source("employee_event"), ctx.table("dim_franchise_employee"), ctx.table("dim_employment_status"),
-            ctx.clock, overlap=ctx.options.get("overlap", True),
+            ctx.source("employee_event"), _lookup_versions(ctx, "dim_franchise_employee"),
+            ctx.table("dim_employment_status"), ctx.clock, overlap=ctx.options.get("overlap", True),
         )
         ctx.write(schemas.FRANCHISE_EMPLOYMENT_FACT, rows)
 
@@ -376,7 +373,7 @@ def build_employment_fact(ctx: LoadContext) -> None:
 def build_site_visit_fact(ctx: LoadContext) -> None:
     with ctx.step("LOAD: "):
         rows = facts.site_visit_rows(
-            ctx.source("site_review"), ctx.source("visit_form"), ctx.table("dim_school"),
+            ctx.source("site_review"), ctx.source("visit_form"), _lookup_versions(ctx, "dim_school"),
             ctx.table("dim_site_visit_type"), ctx.clock,
         )
         ctx.write(schemas.SITE_VISIT_FACT, rows)
@@ -417,6 +414,19 @@ LOAD_ORDER = (
 LOADS = {load.name: load for load in LOAD_ORDER}
 LOAD_BY_DESC = {load.description: (load.name,) for load in LOAD_ORDER}
 
+_TYPE2_OPTIONS = {"null_safe", "preserve_history", "reactivate"}
+# What each load can be asked for; the others take no options.
+OPTIONS = {
+    "dim_person": _TYPE2_OPTIONS,
+    "dim_school": _TYPE2_OPTIONS,
+    "dim_child": _TYPE2_OPTIONS | {"versions"},
+    "dim_franchise_employee": _TYPE2_OPTIONS | {"versions"},
+    "enrollment_fact": {"overlap", "versions"},
+    "franchise_employment_fact": {"overlap", "versions"},
+    "site_visit_fact": {"versions"},
+    "incident_fact": {"versions"},
+}
+
 # Which published tables each load reads.
 DEPENDS_ON = {
     "dim_school": ("dim_school_market",),

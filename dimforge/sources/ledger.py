@@ -16,12 +16,12 @@ import json
 import threading
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from dimforge.operators.sequence import latest_per_key
+from dimforge.sources.store import read_if_written
 
 LEDGER_COLUMNS = (
     "batch_sk",
@@ -52,20 +52,20 @@ EVENT_SCHEMA = StructType(
     ]
 )
 
+DESCRIPTION_LENGTH = 100
 MESSAGE_LENGTH = 500
 
 
 class Ledger:
     """Batch audit ledger stored under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, run_id: str | None = None, existing: bool = True):
+    def __init__(self, spark: SparkSession, path: str, run_id: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.run_id = run_id or uuid.uuid4().hex
         self._events: list[dict] = []
         self._lock = threading.RLock()
-        if existing:
-            self._load_existing()
+        self._load_existing()
         if not self._events:
             # The unknown batch keeps max(batch_sk) defined for the first load.
             self._append(
@@ -78,10 +78,8 @@ class Ledger:
             )
 
     def _load_existing(self) -> None:
-        try:
-            rows = self.spark.read.schema(EVENT_SCHEMA).parquet(self.path).collect()
-        except AnalysisException:
-            rows = []  # no ledger yet at this path
+        stored = read_if_written(self.spark, self.path, EVENT_SCHEMA)
+        rows = [] if stored is None else stored.collect()
         self._events = sorted((r.asDict() for r in rows), key=lambda r: r["event_seq"])
 
     def _append(self, event: dict) -> None:
@@ -107,12 +105,14 @@ class Ledger:
             return self._open(desc, batch_sk)
 
     def _open(self, desc: str, batch_sk: int | None) -> int:
+        if len(desc) > DESCRIPTION_LENGTH:
+            raise ValueError(f"batch description of {len(desc)} characters; at most {DESCRIPTION_LENGTH} are stored")
         key = self.max_batch() + 1 if batch_sk is None else batch_sk
         if self.state(key) is not None:
             raise ValueError(f"batch {key} already exists")
         self._append(
             dict(
-                batch_sk=key, batch_desc=desc[:100], start_dt=dt.datetime.now(), end_dt=None, status_code="R",
+                batch_sk=key, batch_desc=desc, start_dt=dt.datetime.now(), end_dt=None, status_code="R",
                 row_insert_count=None, row_update_count=None, row_delete_count=None, message=None,
                 run_id=self.run_id, published=None,
             )

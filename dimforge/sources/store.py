@@ -11,7 +11,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def read_if_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``; None only if nothing was written there. Any other failure is raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 class TableStore:
@@ -23,16 +35,12 @@ class TableStore:
         self._initial = dict(initial)
         self._current: dict[str, str] = {}
 
-    def version_path(self, table: str, batch: int, attempt: int = 0) -> str:
-        suffix = f"_{attempt}" if attempt else ""
-        return f"{self.root}/{table}/batch={batch}{suffix}"
+    def version_path(self, table: str, batch: int) -> str:
+        return f"{self.root}/{table}/batch={batch}"
 
     def current_path(self, table: str) -> str | None:
         return self._current.get(table)
 
-    def has(self, table: str) -> bool:
-        return table in self._current
-
     def read(self, table: str) -> DataFrame:
         """The published version of ``table``, or its initial content if never loaded."""
         path = self._current.get(table)
@@ -44,9 +52,6 @@ class TableStore:
         """Every table's current version path."""
         return dict(self._current)
 
-    def publish(self, table: str, path: str) -> None:
-        self._current[table] = path
-
     def restore(self, published: Mapping[str, str]) -> None:
         self._current.update(published)
 

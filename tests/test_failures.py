@@ -45,7 +45,7 @@ def test_duplicate_grain_fails_the_incident_load(spark, scratch):
 
 
 def test_ledger_opens_at_zero_and_ignores_unknown_batches(spark, scratch):
-    ledger = Ledger(spark, f"{scratch}/ledger", existing=False)
+    ledger = Ledger(spark, f"{scratch}/ledger")
     assert ledger.open("LOAD: X") == 0
     ledger.close(0, "S", 55, 0, 0)
     ledger.close(99, "S", 1, 1, 1)

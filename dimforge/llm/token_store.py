@@ -28,8 +28,8 @@ END_ID = 1
 #: A worker remembers the ids of this many words and then starts anew.
 MEMORY = 500_000
 #: Characters that are split into words at a time.
-CHARACTERS = 1_000_000
-SEGMENT_IDS = 1 << 21
+CHARACTERS = 250_000
+SEGMENT_IDS = 1 << 20
 SEGMENTS = "part int, number long, doc_ids array<long>, ends array<long>, codes binary"
 #: These end a word for Python but not for the vocabulary's patterns.
 SEPARATORS = "\x1c\x1d\x1e\x1f"

@@ -9,61 +9,87 @@ Null texts are stored as empty ones, which have only the end id. Documents that
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from dimforge.llm.direct_codes import DirectCodes
 from dimforge.llm.storage import new_folder
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-#: A worker remembers the ids of this many words and then starts anew.
-MEMORY = 500_000
-#: Characters that are split into words at a time.
-CHARACTERS = 250_000
+#: A worker remembers the ids of this many words, and of as many parts of words, and then starts anew.
+MEMORY = 250_000
 SEGMENT_IDS = 1 << 20
 SEGMENTS = "part int, number long, doc_ids array<long>, ends array<long>, codes binary"
 #: These end a word for Python but not for the vocabulary's patterns.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
+SEPARATORS = re.compile("[\x1c-\x1f]").search
+#: Latin text without combining marks: here lower case is all that the vocabulary's normalizer changes.
+PLAIN = [*range(0x21, 0x7F), *range(0xA1, 0x180)]
 
 
-class WordEncoder:
-    """Ids by word. The vocabulary's patterns never look past white space, so words can be encoded one by one."""
+class Parts(dict):
+    """Packed ids by part of a plain word, filled by the vocabulary's merges as parts turn up."""
+
+    def __init__(self, tokenizer: Tokenizer, to_bytes: dict[int, str]) -> None:
+        super().__init__()
+        self.merge, self.to_bytes = tokenizer.model.tokenize, to_bytes
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= MEMORY:
+            self.clear()
+        ids = self[part] = array("I", [token.id for token in self.merge(part.translate(self.to_bytes))]).tobytes()
+        return ids
+
+
+class WordEncoder(dict):
+    """Packed ids (little-endian unsigned 32-bit) by word, filled as words turn up.
+
+    The vocabulary's patterns never look past white space, so words can be encoded one by one. Plain words are cut into
+    parts by its pattern first, since the same part comes with many signs around it; others go through the whole
+    tokenizer.
+    """
 
     def __init__(self, vocabulary: str) -> None:
+        super().__init__()
         self.vocabulary = vocabulary
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        split, to_bytes = json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"]
+        self.cut = regex.compile(split["pattern"]["Regex"]).findall
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=to_bytes["use_regex"]).pre_tokenize_str
+        self.plain = re.compile(f"[{re.escape(''.join(map(chr, PLAIN)))}]*").fullmatch
+        lowered = {c for code in PLAIN for c in chr(code).lower()}
+        self.parts = Parts(self.tokenizer, {ord(c): as_bytes(c)[0][0] for c in lowered})
 
     def __reduce__(self):
         return WordEncoder, (self.vocabulary,)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids (little-endian unsigned 32-bit) of each text."""
-        encoded: list[bytes] = []
-        while len(encoded) < len(texts):
-            split, held = [], 0
-            for text in texts[len(encoded) :]:
-                split.append([text] if any(s in text for s in SEPARATORS) else text.split())
-                held += len(text)
-                if held >= CHARACTERS:
-                    break
-            if len(self.known) >= MEMORY:
-                self.known.clear()
-            if new := list(set().union(*split).difference(self.known)):
-                for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                    self.known[word] = np.array(found.ids, "<u4").tobytes()
-            encoded += [b"".join(map(self.known.__getitem__, words)) for words in split]
-        return encoded
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= MEMORY:
+            self.clear()
+        if self.plain(word):
+            ids = b"".join(map(self.parts.__getitem__, self.cut(word.lower())))
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Packed ids of a text."""
+        return b"".join(map(self.__getitem__, [text] if SEPARATORS(text) else text.split()))
 
 
 def read_vocabulary(path: str) -> WordEncoder:
@@ -81,7 +107,7 @@ def count_tokens(docs: DataFrame, encoder: WordEncoder) -> DataFrame:
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        return pd.Series([len(ids) // 4 + 1 for ids in shared.value.encode(texts.tolist())], dtype="int64")
+        return texts.map(lambda text: len(shared.value.encode(text)) // 4 + 1).astype("int64")
 
     return docs.select("doc_id", count(F.coalesce("text", F.lit(""))).alias("n_tokens"))
 
@@ -99,9 +125,9 @@ def write_tokens(docs: DataFrame, folder: str, encoder: WordEncoder, end_id: int
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number, size, doc_ids, ids, part = 0, 0, [], [], 0
         for batch in batches:
-            for part, doc_id, encoded in zip(batch["part"], batch["doc_id"], shared.value.encode(batch["text"].tolist())):
+            for part, doc_id, text in zip(batch["part"], batch["doc_id"], batch["text"]):
                 doc_ids.append(doc_id)
-                ids.append(encoded + end)
+                ids.append(shared.value.encode(text) + end)
                 size += len(ids[-1]) // 4
                 if size >= SEGMENT_IDS:
                     yield segment(part, number, doc_ids, ids)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -35,23 +36,34 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one pre-token. ``after[i]`` is where the part that starts at ``i`` ends, 0 once it was merged away."""
+    """Ids of one pre-token. ``after[i]`` is where the part that starts at ``i`` ends, 0 once it was merged away.
+
+    The heap holds ``rank * n + i`` for the part at ``i`` and the one behind it, and ``pair[i]`` the entry that still
+    counts, -1 if the two don't merge.
+    """
     n, get = len(piece), ranks.get
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := get(piece[i : i + 2])) is not None]
+    pair = [-1 if (rank := get(piece[i : i + 2])) is None else rank * n + i for i in range(n - 1)] + [-1]
+    heap = [entry for entry in pair if entry >= 0]
     heapify(heap)
     while heap:
-        _, i, end = heappop(heap)
-        middle = after[i]
-        if not middle or middle >= n or after[middle] != end:
+        entry = heappop(heap)
+        i = entry % n
+        if pair[i] != entry:
             continue  # one of the two parts has grown since
-        after[i], after[middle] = end, 0
+        middle = after[i]
+        end = after[i] = after[middle]
+        after[middle], pair[middle], pair[i] = 0, -1, -1
         if end < n:
             before[end] = i
             if (rank := get(piece[i : after[end]])) is not None:
-                heappush(heap, (rank, i, after[end]))
-        if (left := before[i]) >= 0 and (rank := get(piece[left:end])) is not None:
-            heappush(heap, (rank, left, end))
+                pair[i] = rank * n + i
+                heappush(heap, pair[i])
+        if (left := before[i]) >= 0:
+            pair[left] = -1
+            if (rank := get(piece[left:end])) is not None:
+                pair[left] = rank * n + left
+                heappush(heap, pair[left])
     return [ranks[piece[i:end]] for i, end in enumerate(after) if end]
 
 
@@ -73,7 +85,7 @@ class Encoder(dict):
             self.clear()
         data = piece.encode()
         whole = self.whole.get(data)
-        ids = np.array(merge_bytes(data, self.ranks) if whole is None else [whole], "<u4").tobytes()
+        ids = array("I", merge_bytes(data, self.ranks) if whole is None else [whole]).tobytes()
         self[piece] = ids
         return ids
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from heapq import heapify, heappop, heappush
 
@@ -24,6 +25,8 @@ from dimforge.llm.perfect_hash import PerfectHash
 
 #: Contractions, then letters, digits and other signs, each with one blank before them, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for texts of nothing but ASCII, which ``re`` splits in half the time.
+ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: A worker remembers the ids of this many pre-tokens and then starts anew.
 MEMORY = 500_000
@@ -36,7 +39,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Ids of one pre-token. ``after[i]`` is where the part that starts at ``i`` ends, 0 once it was merged away.
+    """Ids of one pre-token. ``after[i]`` is where the part that starts at ``i`` ends.
 
     The heap holds ``rank * n + i`` for the part at ``i`` and the one behind it, and ``pair[i]`` the entry that still
     counts, -1 if the two don't merge.
@@ -53,32 +56,40 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
             continue  # one of the two parts has grown since
         middle = after[i]
         end = after[i] = after[middle]
-        after[middle], pair[middle], pair[i] = 0, -1, -1
+        pair[middle] = pair[i] = -1
         if end < n:
             before[end] = i
             if (rank := get(piece[i : after[end]])) is not None:
-                pair[i] = rank * n + i
-                heappush(heap, pair[i])
-        if (left := before[i]) >= 0:
-            pair[left] = -1
-            if (rank := get(piece[left:end])) is not None:
-                pair[left] = rank * n + left
-                heappush(heap, pair[left])
-    return [ranks[piece[i:end]] for i, end in enumerate(after) if end]
+                pair[i] = entry = rank * n + i
+                heappush(heap, entry)
+        if i:
+            left = before[i]
+            if (rank := get(piece[left:end])) is None:
+                pair[left] = -1
+            else:
+                pair[left] = entry = rank * n + left
+                heappush(heap, entry)
+    ids, start = [], 0
+    while start < n:
+        end = after[start]
+        ids.append(ranks[piece[start:end]])
+        start = end
+    return ids
 
 
 class Encoder(dict):
     """Packed ids (little-endian unsigned 32-bit) by pre-token, filled as pre-tokens turn up."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN, whole: PerfectHash | None = None) -> None:
+    def __init__(self, ranks: dict[bytes, int], whole: PerfectHash | None = None) -> None:
         super().__init__()
-        self.ranks, self.pattern = ranks, pattern
+        self.ranks = ranks
         self.whole = whole or PerfectHash(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.split = regex.compile(pattern).findall
+        self.split = regex.compile(PATTERN).findall
+        self.split_ascii = re.compile(ASCII_PATTERN, re.ASCII).findall
 
     def __reduce__(self):
-        return Encoder, (self.ranks, self.pattern, self.whole)
+        return Encoder, (self.ranks, self.whole)
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= MEMORY:
@@ -90,7 +101,9 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, self.split(text or "")))
+        text = text or ""
+        split = self.split_ascii if text.isascii() else self.split
+        return b"".join(map(self.__getitem__, split(text)))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))

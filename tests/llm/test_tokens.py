@@ -28,7 +28,7 @@ def test_every_token_has_its_own_slot():
     assert table.get(b"no such token at all") is None and len(table.keys) == len(RANKS)
 
 
-@given(st.text(max_size=80) | st.text([*map(chr, token_store.PLAIN), " ", "\n", "'"], max_size=80))
+@given(st.text(max_size=80) | st.text([*map(chr, range(128))], max_size=80) | st.text([*map(chr, token_store.PLAIN), " ", "\n", "'"], max_size=80))
 @settings(max_examples=200, deadline=None)
 def test_ids_equal_those_of_the_libraries(text):
     assert ids(ENCODER.encode(text)) == LIBRARY.encode_ordinary(text)

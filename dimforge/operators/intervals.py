@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from dimforge.functions.text import text_key
-from dimforge.operators.keys import SortKey
+from dimforge.operators.keys import SortKey, checkpointed
 from dimforge.operators.sequence import next_by_rank, sequence_within
 
 
@@ -85,3 +85,25 @@ def expand_daily(
         .withColumn(day_col, F.explode(F.sequence(F.col("_ed_a"), F.col("_ed_b"))))
         .drop("_ed_a", "_ed_b")
     )
+
+
+def expand_daily_once(intervals: DataFrame, lo: dt.date, hi: dt.date, day_col: str = "day") -> DataFrame:
+    """The distinct days, inside [lo, hi], of intervals given by ``first_day`` and ``last_day``.
+
+    Intervals of one entity must follow each other, so that two of them share
+    at most a first or last day. Then only those days can repeat: they alone
+    pass through a distinct, and the many days between are never shuffled.
+    """
+    keys = [c for c in intervals.columns if c not in ("first_day", "last_day")]
+    clipped = intervals.select(
+        *keys,
+        F.greatest("first_day", F.lit(lo)).alias("first_day"),
+        F.least("last_day", F.lit(hi)).alias("last_day"),
+        (F.col("first_day").isNotNull() & F.col("last_day").isNotNull()).alias("_ed_known"),
+    )
+    spans = checkpointed(clipped.filter("_ed_known and first_day <= last_day").drop("_ed_known").distinct())
+    ends = spans.select(*keys, F.explode(F.array("first_day", "last_day")).alias(day_col)).distinct()
+    between = spans.filter(F.date_diff("last_day", "first_day") > 1).select(
+        *keys, F.explode(F.sequence(F.date_add("first_day", 1), F.date_sub("last_day", 1))).alias(day_col)
+    )
+    return between.unionByName(ends)

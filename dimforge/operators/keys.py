@@ -40,12 +40,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _partition_count(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def dense_index(
     df: DataFrame,
     order: Sequence[SortKey],
@@ -58,11 +52,12 @@ def dense_index(
     ``order`` may hold names (ascending, NULL first) or sort expressions such
     as ``F.col('x').desc()``. Rows tied on the whole order get distinct,
     consecutive indexes in an unspecified order, so give a total order when
-    the result must be repeatable.
+    the result must be repeatable. Without ``partitions`` Spark merges small
+    ones, so a handful of labels takes one task.
     """
     sort = _sort_cols(order)
-    n = _partition_count(df, partitions)
-    ordered = checkpointed(df.repartitionByRange(n, *sort).sortWithinPartitions(*sort))
+    ranged = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
+    ordered = checkpointed(ranged.sortWithinPartitions(*sort))
     pid = F.spark_partition_id().cast("long")
     tagged = ordered.withColumn("_ix_pid", pid).withColumn(
         "_ix_pos", F.monotonically_increasing_id() - F.shiftleft(pid, 33)

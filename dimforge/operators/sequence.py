@@ -27,8 +27,8 @@ def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], newe
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The earliest row per key by ``order`` (ascending, NULL lowest).
 
-    A ``min`` over a struct is a hash aggregate with map-side partial
-    aggregation, so exact repeats and hot keys collapse before the shuffle.
+    A ``min`` over a struct has map-side partial aggregation, so exact
+    repeats and hot keys collapse before the shuffle.
     Remaining columns break ties, which makes the pick deterministic.
     """
     return _pick_per_key(df, keys, order, newest=False)
@@ -50,21 +50,24 @@ def sequence_within(
 
     Adds ``seq_col`` and, for each name in ``carry``, ``next_<name>`` holding
     that column of the entity's next row (NULL on its last row), plus
-    ``has_next``. Built from one global dense index: an entity's first index
+    ``has_next``; with nothing to carry, neither, and the join is saved. Built from one global dense index: an entity's first index
     comes from a partial aggregate, and the next row is an equi-join on
     ``index + 1`` whose key is unique, so no entity is ever held by one task.
     With ``seq_col`` None the rows are not numbered, which saves the
     aggregate and its join when only the next row is needed.
     """
     indexed = dense_index(df, [*keys, *order], "_sq_g")
+    joined = indexed
+    if seq_col is not None:
+        joined = joined.join(indexed.groupBy(*keys).agg(F.min("_sq_g").alias("_sq_g0")), list(keys), "inner")
+        joined = joined.withColumn(seq_col, (F.col("_sq_g") - F.col("_sq_g0") + 1).cast("int")).drop("_sq_g0")
+    if not carry:
+        return joined.drop("_sq_g")
     following = indexed.select(
         (F.col("_sq_g") - 1).alias("_sq_g"),
         *[F.col(k).alias(f"_sq_nk_{k}") for k in keys],
         *[F.col(c).alias(f"next_{c}") for c in carry],
     )
-    joined = indexed
-    if seq_col is not None:
-        joined = joined.join(indexed.groupBy(*keys).agg(F.min("_sq_g").alias("_sq_g0")), list(keys), "inner")
     joined = joined.join(following, "_sq_g", "left")
     same: Column = F.lit(True)
     for k in keys:
@@ -72,8 +75,6 @@ def sequence_within(
     out = joined.withColumn("has_next", F.coalesce(same, F.lit(False)))
     for c in carry:
         out = out.withColumn(f"next_{c}", F.when(F.col("has_next"), F.col(f"next_{c}")))
-    if seq_col is not None:
-        out = out.withColumn(seq_col, (F.col("_sq_g") - F.col("_sq_g0") + 1).cast("int")).drop("_sq_g0")
     return out.drop("_sq_g", *[f"_sq_nk_{k}" for k in keys])
 
 

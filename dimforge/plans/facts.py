@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.calendar import date_key
 from dimforge.functions.text import school_number_value, text_key
-from dimforge.operators.intervals import events_to_intervals, expand_daily, first_covered_day
+from dimforge.operators.intervals import events_to_intervals, expand_daily_once, first_covered_day
 from dimforge.operators.sequence import first_per_key
 from dimforge.settings import LoadClock
 
@@ -104,10 +104,12 @@ def employment_fact_rows(
     emp = dim_employee.select(F.col("fms_employee_id").alias("employeeid"), "franchise_employee_sk")
     st = dim_status.select(text_key("employment_status_desc").alias("_status_key"), "employment_status_sk")
     keyed = iv.join(emp, "employeeid").withColumn("_status_key", text_key("type")).join(st, "_status_key")
-    daily = expand_daily(keyed, F.col("first_day"), F.col("last_day"), days[0], days[1])
+    daily = expand_daily_once(
+        keyed.select("franchise_employee_sk", "employment_status_sk", "first_day", "last_day"), *days
+    )
     return daily.select(
         "franchise_employee_sk", "employment_status_sk", date_key("day").alias("employment_status_date_sk")
-    ).distinct()
+    )
 
 
 # --------------------------------------------------------------------------- enrollment
@@ -211,14 +213,13 @@ def enrollment_fact_rows(
         .withColumn("_status_key", text_key("type"))
         .join(st, "_status_key")
     )
-    daily = expand_daily(keyed, F.col("first_day"), F.col("last_day"), days[0], days[1])
+    program = F.col("newprimaryprogram").cast("long").alias("program_sk")
+    daily = expand_daily_once(
+        keyed.select("school_sk", "child_sk", program, "enrollment_status_sk", "first_day", "last_day"), *days
+    )
     return daily.select(
-        "school_sk",
-        "child_sk",
-        F.col("newprimaryprogram").cast("long").alias("program_sk"),
-        date_key("day").alias("enrollment_status_date_sk"),
-        "enrollment_status_sk",
-    ).distinct()
+        "school_sk", "child_sk", "program_sk", date_key("day").alias("enrollment_status_date_sk"), "enrollment_status_sk"
+    )
 
 
 # --------------------------------------------------------------------------- transaction facts

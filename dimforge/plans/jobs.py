@@ -3,8 +3,8 @@
 Each job takes a Spark session and the folder holding the extracts and
 returns a DataFrame. Jobs write their warehouse under the cluster's shared
 checkpoint folder (``spark.checkpoint.dir``), one fresh subfolder per
-warehouse. Jobs that only read a first full load share one warehouse per
-extracts folder within a Spark application.
+warehouse. Reports share one warehouse per extracts folder within a Spark
+application, in which only the loads that they need have run.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dimforge.operators.contracts import TableSpec, contract_violations
 from dimforge.operators.dimensions import current_rows
 from dimforge.plans import facts, reports, schemas
-from dimforge.plans.warehouse import LOAD_ORDER, LoadFailed, Warehouse, loads_needed, run_all
+from dimforge.plans.warehouse import DEPENDS_ON, LOAD_ORDER, LoadFailed, Warehouse, loads_needed, run_all
 from dimforge.settings import LoadClock
 from dimforge.sources.extracts import Extracts
 from dimforge.sources.ledger import LEDGER_COLUMNS
@@ -41,6 +41,7 @@ def new_warehouse(spark: SparkSession, sf_dir: str, name: str, clock: LoadClock
 
 
 _FIRST_LOADS: dict[tuple[str, str], Warehouse] = {}
+_PART_LOADS: dict[tuple[str, str], Warehouse] = {}
 
 
 def first_load(spark: SparkSession, sf_dir: str) -> Warehouse:
@@ -54,9 +55,21 @@ def first_load(spark: SparkSession, sf_dir: str) -> Warehouse:
     return wh
 
 
+def loaded(spark: SparkSession, sf_dir: str, *loads: str) -> Warehouse:
+    """A warehouse in which at least ``loads`` and those they depend on have run (each once per application)."""
+    key = (spark.sparkContext.applicationId, sf_dir)
+    wh = _FIRST_LOADS.get(key) or _PART_LOADS.get(key)
+    if wh is None:
+        wh = _PART_LOADS[key] = new_warehouse(spark, sf_dir, "tables")
+    missing = [name for name in loads_needed(list(loads)) if name not in wh.store.current()]
+    if missing:
+        run_all(wh, missing)
+    return wh
+
+
 def standalone_load(spark: SparkSession, sf_dir: str, load: str, **options) -> Warehouse:
-    """Run ``load`` as batch 1 of a new warehouse whose other tables come from a first full load."""
-    base = first_load(spark, sf_dir)
+    """Run ``load`` as batch 1 of a new warehouse that starts with the tables it looks keys up in."""
+    base = loaded(spark, sf_dir, *DEPENDS_ON.get(load, ()))
     wh = base.fork(scratch_root(spark, load), without=(load,))
     wh.run(load, batch_sk=1, **options)
     return wh
@@ -118,7 +131,7 @@ def load_enrollment_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_work_enroll(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return first_load(spark, sf_dir).table("work_enroll_fact")
+    return loaded(spark, sf_dir, "enrollment_fact").table("work_enroll_fact")
 
 
 def load_employment_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -194,31 +207,27 @@ def lookup_dimensions_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "lookup_name string, batch_sk bigint, row_insert_count bigint")
 
 
-# --------------------------------------------------------------------------- reports over a first load
-
-
-def _fl(spark: SparkSession, sf_dir: str) -> Warehouse:
-    return first_load(spark, sf_dir)
+# --------------------------------------------------------------------------- reports over loaded tables
 
 
 def site_visit_pass_rate_by_school_year(spark: SparkSession, sf_dir: str) -> DataFrame:
-    wh = _fl(spark, sf_dir)
+    wh = loaded(spark, sf_dir, "site_visit_fact")
     return reports.site_visit_pass_rate_by_school_year(wh.table("site_visit_fact"), wh.table("dim_school"))
 
 
 def incidents_by_type_month(spark: SparkSession, sf_dir: str) -> DataFrame:
-    wh = _fl(spark, sf_dir)
+    wh = loaded(spark, sf_dir, "incident_fact")
     return reports.incidents_by_type_month(wh.table("incident_fact"), wh.table("dim_incident_type"))
 
 
 def incidents_by_market_year(spark: SparkSession, sf_dir: str) -> DataFrame:
-    wh = _fl(spark, sf_dir)
+    wh = loaded(spark, sf_dir, "incident_fact")
     return reports.incidents_by_market_year(wh.table("incident_fact"), wh.table("dim_school"),
                                             wh.table("dim_school_market"))
 
 
 def dropped_fact_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    wh = _fl(spark, sf_dir)
+    wh = loaded(spark, sf_dir, "dim_school", "dim_incident_type", "dim_site_visit_type", "dim_date")
     x = wh.extracts
     return reports.dropped_fact_rows(
         x.table("incidentbase"), x.table("subjectbase"), x.table("site_review"), x.table("visit_form"),
@@ -239,27 +248,27 @@ def school_number_resolution(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def employee_headcount_by_school_month(spark: SparkSession, sf_dir: str) -> DataFrame:
-    wh = _fl(spark, sf_dir)
+    wh = loaded(spark, sf_dir, "franchise_employment_fact")
     return reports.employee_headcount_by_school_month(
         wh.table("franchise_employment_fact"), wh.table("dim_franchise_employee"), wh.table("dim_employment_status")
     )
 
 
 def enrollment_days_by_program(spark: SparkSession, sf_dir: str) -> DataFrame:
-    wh = _fl(spark, sf_dir)
+    wh = loaded(spark, sf_dir, "enrollment_fact", "dim_program")
     return reports.enrollment_days_by_program(wh.table("enrollment_fact"), wh.table("dim_program"),
                                               wh.table("dim_enrollment_status"))
 
 
 def incident_fact_grain_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    wh = _fl(spark, sf_dir)
+    wh = loaded(spark, sf_dir, "dim_school", "dim_incident_type")
     rows = facts.incident_rows(wh.extracts.table("incidentbase"), wh.extracts.table("subjectbase"),
                                wh.table("dim_school"), wh.table("dim_incident_type"), wh.clock)
     return reports.grain_report(rows, ["school_sk", "incident_type_sk", "incident_date"])
 
 
 def site_visit_fact_grain_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    wh = _fl(spark, sf_dir)
+    wh = loaded(spark, sf_dir, "dim_school", "dim_site_visit_type")
     rows = facts.site_visit_rows(wh.extracts.table("site_review"), wh.extracts.table("visit_form"),
                                  wh.table("dim_school"), wh.table("dim_site_visit_type"), wh.clock)
     return reports.grain_report(rows, ["school_sk", "site_visit_type_sk", "site_visit_date_sk"])
@@ -281,7 +290,7 @@ def employment_status_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enrollment_status_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    work = first_load(spark, sf_dir).table("work_enroll_fact")
+    work = loaded(spark, sf_dir, "enrollment_fact").table("work_enroll_fact")
     iv = facts.enrollment_intervals(work, LoadClock())
     return iv.select("childid", "row_rank", "type", "newprimaryprogram", "start_date", "end_date")
 
@@ -291,36 +300,36 @@ def calendar_range(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def daily_employment_status_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    wh = _fl(spark, sf_dir)
+    wh = loaded(spark, sf_dir, "franchise_employment_fact")
     return reports.daily_employment_status_counts(wh.table("franchise_employment_fact"),
                                                   wh.table("dim_employment_status"))
 
 
 def daily_enrollment_status_counts_by_school(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.daily_enrollment_status_counts_by_school(_fl(spark, sf_dir).table("enrollment_fact"))
+    return reports.daily_enrollment_status_counts_by_school(loaded(spark, sf_dir, "enrollment_fact").table("enrollment_fact"))
 
 
 def monthly_enrolled_child_days_by_market(spark: SparkSession, sf_dir: str) -> DataFrame:
-    wh = _fl(spark, sf_dir)
+    wh = loaded(spark, sf_dir, "enrollment_fact")
     return reports.monthly_enrolled_child_days_by_market(wh.table("enrollment_fact"), wh.table("dim_enrollment_status"),
                                                          wh.table("dim_school"), wh.table("dim_school_market"))
 
 
 def school_capacity_utilization_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
-    wh = _fl(spark, sf_dir)
+    wh = loaded(spark, sf_dir, "enrollment_fact")
     return reports.school_capacity_utilization_daily(wh.table("enrollment_fact"), wh.table("dim_enrollment_status"),
                                                      wh.table("dim_school"))
 
 
 def employee_status_on_date(spark: SparkSession, sf_dir: str, day: dt.date = dt.date(2019, 7, 1)) -> DataFrame:
-    wh = _fl(spark, sf_dir)
+    wh = loaded(spark, sf_dir, "franchise_employment_fact")
     return reports.employee_status_on_date(wh.table_with_partitions("franchise_employment_fact"),
                                            wh.table("dim_franchise_employee"),
                                            wh.table("dim_employment_status"), day)
 
 
 def child_status_on_date(spark: SparkSession, sf_dir: str, day: dt.date = dt.date(2019, 10, 15)) -> DataFrame:
-    wh = _fl(spark, sf_dir)
+    wh = loaded(spark, sf_dir, "enrollment_fact")
     return reports.child_status_on_date(wh.table_with_partitions("enrollment_fact"), wh.table("dim_child"),
                                         wh.table("dim_enrollment_status"), day)
 
@@ -332,11 +341,11 @@ def dim_person_cur(spark: SparkSession, sf_dir: str) -> DataFrame:
 def daily_employment_counts_entry(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Employees per status and day of 2018-2019, computed straight from the event log.
 
-    The flagship question of the warehouse, answered without stored state:
+    The flagship question of the warehouse, answered without a stored fact:
     events to intervals to days, then distinct employees per day and status.
     """
     x = Extracts(spark, sf_dir)
-    wh_dims = first_load(spark, sf_dir)
+    wh_dims = loaded(spark, sf_dir, "dim_franchise_employee", "dim_employment_status")
     rows = facts.employment_fact_rows(x.table("employee_event"), wh_dims.table("dim_franchise_employee"),
                                       wh_dims.table("dim_employment_status"), LoadClock())
     return reports.daily_employment_status_counts(rows, wh_dims.table("dim_employment_status"))

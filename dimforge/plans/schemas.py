@@ -53,7 +53,7 @@ SPECS: dict[str, TableSpec] = {}
 def _spec(name, cols, key, required=(), lengths=None, sk=None, **kw) -> TableSpec:
     if sk is not None:
         # Surrogate keys are assigned densely above the previous maximum, so a
-        # dimension's key cannot repeat; the read-back key check is skipped.
+        # load only has to check the keys it adds, not the whole table.
         kw.setdefault("unique_by_construction", True)
     spec = TableSpec(name, _struct(cols), tuple(key), tuple(required), lengths or {}, sk, **kw)
     SPECS[name] = spec
@@ -171,7 +171,6 @@ WORK_ENROLL_FACT = _spec(
     ["childid", "type", "dateofoccurrence", "newprimaryprogram", "id"],
     ["childid", "type", "dateofoccurrence", "newprimaryprogram"],
     {"type": 25},
-    unique_by_construction=True,
 )
 ENROLLMENT_FACT = _spec(
     "enrollment_fact",

@@ -93,9 +93,8 @@ class LoadContext:
         give (inserted, updated, deleted); by default every row written
         counts as inserted. The per-row contract checks ride along. For a
         dimension, ``fresh`` flags the rows this batch adds: their keys must
-        run densely above every older key, which (the older version having
-        passed the same check) proves the key unique without another pass.
-        Other tables without a key made unique by their plan get an
+        run densely above every older key and occur once each; older keys
+        passed the same check when they were new. Other tables without a key made unique by their plan get an
         aggregate over the written version.
         """
         obs = Observation(f"{spec.name}_{self.batch}_{len(self.written)}")
@@ -115,6 +114,10 @@ class LoadContext:
             date_col = [c for c in spec.columns if c.endswith("_date_sk")][0]
             observed = observed.withColumn("status_month", (F.col(date_col) / 100).cast("int"))
         out = conform(observed, spec, extra=extra)
+        if spec.partition_by:
+            # A partition's rows meet in few tasks, so it gets few files, and sorted ones let scans skip row groups.
+            out = out.hint("rebalance", *map(F.col, spec.partition_by))
+            out = out.sortWithinPartitions(*spec.partition_by, *spec.key)
         path = self.wh.store.version_path(spec.name, self.batch)
         self.wh.store.write(out, path, spec.partition_by)
         m = obs.get
@@ -126,13 +129,15 @@ class LoadContext:
             raise ContractViolation(f"{spec.name}: {m['required_null']} rows with NULL in a required column")
         if m["too_long"]:
             raise ContractViolation(f"{spec.name}: {m['too_long']} rows with over-long text")
+        unproven = None if spec.unique_by_construction else self.spark.read.parquet(path)
         if key_metrics and m["_key_n"]:
             old_max = -1 if m["_key_old_max"] is None else m["_key_old_max"]
             if m["_key_min"] <= old_max or m["_key_max"] - m["_key_min"] + 1 != m["_key_n"]:
                 raise ContractViolation(f"{spec.name}: new keys {m['_key_min']}..{m['_key_max']} are not "
                                         f"{m['_key_n']} dense keys above {old_max}")
-        if not spec.unique_by_construction:
-            dup = duplicate_key_rows(self.spark.read.parquet(path), spec).limit(1).collect()
+            unproven = self.spark.read.parquet(path).filter(F.col(spec.sk) > old_max)
+        if unproven is not None:
+            dup = duplicate_key_rows(unproven, spec).limit(1).collect()
             if dup:
                 raise ContractViolation(
                     f"{spec.name}: duplicate key {dict((k, dup[0][k]) for k in spec.key)}"

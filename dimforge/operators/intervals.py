@@ -60,39 +60,14 @@ def first_covered_day(col: Column, data_type) -> Column:
     return F.when(col == day.cast("timestamp_ntz"), day).otherwise(F.date_add(day, 1))
 
 
-def expand_daily(
-    intervals: DataFrame,
-    first_day: Column,
-    last_day: Column,
-    lo: dt.date,
-    hi: dt.date,
-    day_col: str = "day",
-) -> DataFrame:
-    """One row per day from ``first_day`` to ``last_day``, both inclusive, inside [lo, hi].
-
-    Clipping happens before the explode, so an interval that started years
-    before the window only yields the days inside it; NULL and reversed
-    intervals yield nothing (``sequence`` would otherwise count backwards).
-    This replaces a range join to the calendar, which Spark would plan as a
-    nested loop.
-    """
-    a = F.greatest(first_day, F.lit(lo))
-    b = F.least(last_day, F.lit(hi))
-    return (
-        intervals.withColumn("_ed_a", a)
-        .withColumn("_ed_b", b)
-        .filter(first_day.isNotNull() & last_day.isNotNull() & (F.col("_ed_a") <= F.col("_ed_b")))
-        .withColumn(day_col, F.explode(F.sequence(F.col("_ed_a"), F.col("_ed_b"))))
-        .drop("_ed_a", "_ed_b")
-    )
-
-
 def expand_daily_once(intervals: DataFrame, lo: dt.date, hi: dt.date, day_col: str = "day") -> DataFrame:
     """The distinct days, inside [lo, hi], of intervals given by ``first_day`` and ``last_day``.
 
     Intervals of one entity must follow each other, so that two of them share
     at most a first or last day. Then only those days can repeat: they alone
     pass through a distinct, and the many days between are never shuffled.
+    NULL and reversed intervals yield nothing, and clipping comes before the
+    days are made, so no range join to a calendar is needed.
     """
     keys = [c for c in intervals.columns if c not in ("first_day", "last_day")]
     clipped = intervals.select(

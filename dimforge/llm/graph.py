@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.storage import materialize
 
+#: Groups share a portion if each fills at most this fraction of it (one in so many).
+SHARING = 8
 
 def components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` (smallest id that links reach) of every node of ``edges`` (a, b: long).
@@ -33,27 +35,29 @@ def components(edges: DataFrame) -> DataFrame:
 def deal(rows: DataFrame, group: str, weight: str, capacity: int) -> DataFrame:
     """Send ``rows`` (with a long ``id``) to portions in which every two rows of a ``group`` meet.
 
-    Groups are dealt whole as long as their total ``weight`` is below ``capacity``. Larger ones are cut into blocks, and
-    there is a portion for each pair of blocks. Adds ``block`` (the row's own), ``block_a``, ``block_b`` and ``portion``,
-    a number that many small groups share, so that a portion holds about twice ``capacity``.
+    Groups are dealt whole as long as their total ``weight`` is at most ``capacity``. Larger ones are cut into blocks, and
+    each pair of blocks is a portion of its own. So is a group that fills a good part of one; the many small groups share
+    portions. Adds ``block`` (the row's own), ``block_a``, ``block_b`` and the number ``portion``. A portion holds about
+    twice ``capacity`` at most, however large a group is.
     """
     sizes = materialize(rows.groupBy(group).agg(F.sum(weight).alias("size")), "sizes")
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    crowded = materialize(
-        sizes.filter(F.col("size") > capacity).select(group, F.ceil(F.col("size") / capacity).cast("int").alias("blocks")),
-        "crowded",
+    small = F.col("size") <= capacity / SHARING
+    shared = sizes.filter(small).agg(F.sum("size")).first()[0] or 0
+    apart = materialize(
+        sizes.filter(~small).select(group, F.ceil(F.col("size") / capacity).cast("int").alias("blocks")), "apart"
     )
     blocks = F.coalesce("blocks", F.lit(1))
     other = F.col("other")
-    dealt = (
-        rows.join(crowded, group, "left")
+    number = F.xxhash64(group, "block_a", "block_b")
+    return (
+        rows.join(apart, group, "left")
         .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("block_a", F.least("block", other))
         .withColumn("block_b", F.greatest("block", other))
+        .withColumn("portion", F.when(F.col("blocks").isNull(), F.pmod(number, F.lit(2 * shared // capacity + 1))).otherwise(number))
         .drop("other", "blocks")
     )
-    return dealt.withColumn("portion", F.pmod(F.xxhash64(group, "block_a", "block_b"), F.lit(total // capacity + 1)))
 
 
 def runs(*columns: np.ndarray) -> list[tuple[int, int]]:

@@ -28,3 +28,10 @@ def school_number_value(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     trimmed = F.trim(c)
     return F.when(trimmed == "", F.lit(0)).otherwise(trimmed.try_cast("int"))
+
+
+def is_no_school_number(col: Column | str) -> Column:
+    """Whether a text is there but is neither blank nor a whole number of 32 bits."""
+    trimmed = F.trim(F.col(col) if isinstance(col, str) else col)
+    number = trimmed.rlike("^[+-]?[0-9]+$") & trimmed.try_cast("int").isNotNull()
+    return F.coalesce((trimmed != "") & ~number, F.lit(False))

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 
 @dataclass(frozen=True)
@@ -29,13 +29,25 @@ class TableSpec:
     # True when the load's plan ends in a distinct over the key, so a
     # duplicate key cannot occur and the extra aggregate is skipped.
     unique_by_construction: bool = False
+    # A table stored by month names the month's column, the date column that it comes from and about how many there are.
     partition_by: tuple[str, ...] = ()
+    month_of: str | None = None
+    n_months: int = 12
+    # Order of the rows within a file, where it is not that of the key.
+    order: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
 
+def month_number(spec: TableSpec) -> Column:
+    """The month (``yyyymm``) by which the rows of a table are stored."""
+    if isinstance(spec.schema[spec.month_of].dataType, LongType):
+        return (F.col(spec.month_of) / 100).cast("int")
+    return (F.year(spec.month_of) * 100 + F.month(spec.month_of)).cast("int")
+
+
 def conform(df: DataFrame, spec: TableSpec, extra: Sequence[str] = ()) -> DataFrame:
     """Select the spec's columns in order, cast to their declared types."""
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]

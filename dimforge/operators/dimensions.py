@@ -56,12 +56,6 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: StructTyp
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
 
 
-def with_unknown_member(dim: DataFrame, unknown: DataFrame, sk: str) -> DataFrame:
-    """Ensure the SK = -1 unknown member exists; it keeps ``max(sk)`` defined."""
-    missing = unknown.join(dim.select(sk), sk, "left_anti")
-    return dim.unionByName(missing)
-
-
 def current_rows(dim: DataFrame, high: dt.date | dt.datetime = HIGH_DATE) -> DataFrame:
     """Rows still in force: their expiration is the open-ended high date."""
     exp_type = dim.schema["row_expiration_date"].dataType.simpleString()

@@ -60,14 +60,41 @@ def first_covered_day(col: Column, data_type) -> Column:
     return F.when(col == day.cast("timestamp_ntz"), day).otherwise(F.date_add(day, 1))
 
 
-def expand_daily_once(intervals: DataFrame, lo: dt.date, hi: dt.date, day_col: str = "day") -> DataFrame:
+def cut_by_month(intervals: DataFrame, month_col: str = "month") -> DataFrame:
+    """A row for each month that an interval (``first_day``, ``last_day``) touches, clipped to that month."""
+    months = F.sequence(F.trunc("first_day", "month"), F.col("last_day"), F.expr("interval 1 month"))
+    keys = [c for c in intervals.columns if c not in ("first_day", "last_day")]
+    return intervals.select("*", F.explode(months).alias(month_col)).select(
+        *keys,
+        F.greatest("first_day", month_col).alias("first_day"),
+        F.least("last_day", F.last_day(month_col)).alias("last_day"),
+        month_col,
+    )
+
+
+def deal_by_month(df: DataFrame, month: str, spread_by: Sequence[str], n_months: int) -> DataFrame:
+    """Bring the rows of a month together in as few tasks as the session's shuffle partitions allow.
+
+    A table of ``n_months`` months leaves each month its share of the
+    partitions, and ``spread_by`` decides which of them a row goes to. So a
+    month gets few files, and a larger cluster splits it further.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, F.col(month), F.pmod(F.xxhash64(*spread_by), F.lit(n // n_months + 1)))
+
+
+def expand_daily_once(intervals: DataFrame, lo: dt.date, hi: dt.date, day_col: str = "day",
+                      spread_by: str | None = None) -> DataFrame:
     """The distinct days, inside [lo, hi], of intervals given by ``first_day`` and ``last_day``.
 
     Intervals of one entity must follow each other, so that two of them share
     at most a first or last day. Then only those days can repeat: they alone
     pass through a distinct, and the many days between are never shuffled.
     NULL and reversed intervals yield nothing, and clipping comes before the
-    days are made, so no range join to a calendar is needed.
+    days are made, so no range join to a calendar is needed. With ``spread_by``
+    the rows of a month meet in few tasks, ready to be stored together: the
+    intervals are cut at month ends and dealt before they become days, so
+    up to 30 times fewer rows move.
     """
     keys = [c for c in intervals.columns if c not in ("first_day", "last_day")]
     clipped = intervals.select(
@@ -79,6 +106,12 @@ def expand_daily_once(intervals: DataFrame, lo: dt.date, hi: dt.date, day_col: s
     spans = checkpointed(clipped.filter("_ed_known and first_day <= last_day").drop("_ed_known").distinct())
     ends = spans.select(*keys, F.explode(F.array("first_day", "last_day")).alias(day_col)).distinct()
     between = spans.filter(F.date_diff("last_day", "first_day") > 1).select(
-        *keys, F.explode(F.sequence(F.date_add("first_day", 1), F.date_sub("last_day", 1))).alias(day_col)
+        *keys, F.date_add("first_day", 1).alias("first_day"), F.date_sub("last_day", 1).alias("last_day")
     )
-    return between.unionByName(ends)
+    days = F.explode(F.sequence("first_day", "last_day")).alias(day_col)
+    if spread_by is None:
+        return between.select(*keys, days).unionByName(ends)
+    single = ends.select(*keys, F.col(day_col).alias("first_day"), F.col(day_col).alias("last_day"))
+    pieces = cut_by_month(between.unionByName(single), "_ed_month")
+    n_months = (hi.year - lo.year) * 12 + hi.month - lo.month + 1
+    return deal_by_month(pieces, "_ed_month", [spread_by], n_months).select(*keys, days)

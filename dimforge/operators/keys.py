@@ -10,23 +10,43 @@ table, which is broadcast (its size is bounded by the partition count).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimforge.files import remove
+
 SortKey = Column | str
 
+_STAGED: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
 
 def _sort_cols(order: Sequence[SortKey]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`checkpointed` stores inside the block, in this thread, when the block ends."""
+    staged: list[str] = []
+    token = _STAGED.set(staged)
+    try:
+        yield
+    finally:
+        _STAGED.reset(token)
+        for path in staged:
+            remove(spark, path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
 
     The folder is the one the cluster names in ``spark.checkpoint.dir``; it
     must be shared storage so that a lost executor does not lose the data.
+    Inside a :func:`staging` block the data lasts as long as the block.
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
@@ -37,7 +57,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
                 "before running warehouse loads"
             )
         sc.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    stored = df.checkpoint(eager=True)
+    if (staged := _STAGED.get()) is not None:
+        staged.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def dense_index(

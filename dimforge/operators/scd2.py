@@ -138,12 +138,13 @@ def scd2_merge(
     keyed = assign_surrogate_keys(inserts, sk, order, max_key(dim, sk))
 
     # Supersede current versions of changed keys; soft-delete keys gone from the source.
-    superseded = keyed.filter(F.col(KIND) == "changed").select(nk).distinct().withColumn("_chg", F.lit(True))
-    present = stage.select(nk).distinct().withColumn("_present", F.lit(True))
-    old = dim.join(superseded, nk, "left").join(present, nk, "left")
+    staged = stage.select(nk, F.lit(False).alias("_chg")).unionByName(
+        keyed.filter(F.col(KIND) == "changed").select(nk, F.lit(True).alias("_chg"))
+    )
+    old = dim.join(staged.groupBy(nk).agg(F.max("_chg").alias("_chg")), nk, "left")
     is_current = F.col("row_expiration_date") == high
     expire_changed = F.coalesce(F.col("_chg"), F.lit(False)) & is_current
-    missing = F.col("_present").isNull() & (F.col(sk) != UNKNOWN_SK)
+    missing = F.col("_chg").isNull() & (F.col(sk) != UNKNOWN_SK)
     if options.preserve_history:
         missing = missing & is_current
     expire = expire_changed | missing

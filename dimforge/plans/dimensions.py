@@ -130,12 +130,16 @@ def latest_capacity(statistics: DataFrame) -> DataFrame:
     return latest_per_key(s, ["schoolid"], ["calculationdate", "ftecapacity"])
 
 
+def real_schools(school: DataFrame) -> DataFrame:
+    return school.filter(F.col("istestschool") == F.lit(False))
+
+
 def stage_school(school: DataFrame, statistics: DataFrame, dim_market: DataFrame) -> DataFrame:
     """Non-test schools with their market key and newest capacity (0.00 when unknown)."""
     markets = dim_market.select(text_key("school_market_name").alias("_market_key"), "school_market_sk")
     cap = latest_capacity(statistics).select(F.col("schoolid").alias("id"), "ftecapacity")
     return (
-        school.filter(F.col("istestschool") == F.lit(False))
+        real_schools(school)
         .withColumn("_market_key", text_key("regionnumber"))
         .join(markets, "_market_key")
         .join(cap, "id", "left")

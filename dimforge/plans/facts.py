@@ -90,12 +90,14 @@ def employment_fact_rows(
     clock: LoadClock,
     days: tuple[dt.date, dt.date] = EMPLOYMENT_DAYS,
     overlap: bool = True,
+    by_month: bool = False,
 ) -> DataFrame:
     """Distinct (franchise_employee_sk, employment_status_sk, employment_status_date_sk) rows.
 
     A day is covered when its midnight lies within [start, end]. With
     ``overlap`` False an interval followed by another event stops the day
     before that event's date, so a change day carries only the new status.
+    ``by_month`` deals the rows for storage by month.
     """
     iv = employment_intervals(events, clock, numbered=False)
     first = first_covered_day(F.col("start_ts"), iv.schema["start_ts"].dataType)
@@ -105,7 +107,8 @@ def employment_fact_rows(
     st = dim_status.select(text_key("employment_status_desc").alias("_status_key"), "employment_status_sk")
     keyed = iv.join(emp, "employeeid").withColumn("_status_key", text_key("type")).join(st, "_status_key")
     daily = expand_daily_once(
-        keyed.select("franchise_employee_sk", "employment_status_sk", "first_day", "last_day"), *days
+        keyed.select("franchise_employee_sk", "employment_status_sk", "first_day", "last_day"), *days,
+        spread_by="franchise_employee_sk" if by_month else None,
     )
     return daily.select(
         "franchise_employee_sk", "employment_status_sk", date_key("day").alias("employment_status_date_sk")
@@ -196,6 +199,7 @@ def enrollment_fact_rows(
     clock: LoadClock,
     days: tuple[dt.date, dt.date] = ENROLLMENT_DAYS,
     overlap: bool = True,
+    by_month: bool = False,
 ) -> DataFrame:
     """Distinct (school_sk, child_sk, program_sk, enrollment_status_date_sk, enrollment_status_sk) rows.
 
@@ -215,7 +219,8 @@ def enrollment_fact_rows(
     )
     program = F.col("newprimaryprogram").cast("long").alias("program_sk")
     daily = expand_daily_once(
-        keyed.select("school_sk", "child_sk", program, "enrollment_status_sk", "first_day", "last_day"), *days
+        keyed.select("school_sk", "child_sk", program, "enrollment_status_sk", "first_day", "last_day"), *days,
+        spread_by="child_sk" if by_month else None,
     )
     return daily.select(
         "school_sk", "child_sk", "program_sk", date_key("day").alias("enrollment_status_date_sk"), "enrollment_status_sk"

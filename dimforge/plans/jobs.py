@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dimforge.operators.contracts import TableSpec, contract_violations
 from dimforge.operators.dimensions import current_rows
-from dimforge.plans import facts, reports, schemas
+from dimforge.plans import facts, reports, school_reports, schemas
 from dimforge.plans.warehouse import DEPENDS_ON, LOAD_ORDER, LoadFailed, Warehouse, loads_needed, run_all
 from dimforge.settings import LoadClock
 from dimforge.sources.extracts import Extracts
@@ -131,7 +131,7 @@ def load_enrollment_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_work_enroll(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return loaded(spark, sf_dir, "enrollment_fact").table("work_enroll_fact")
+    return loaded(spark, sf_dir, "work_enroll_fact").table("work_enroll_fact")
 
 
 def load_employment_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -290,11 +290,47 @@ def employment_status_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enrollment_status_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    work = loaded(spark, sf_dir, "enrollment_fact").table("work_enroll_fact")
+    work = load_work_enroll(spark, sf_dir)
     iv = facts.enrollment_intervals(work, LoadClock())
     return iv.select("childid", "row_rank", "type", "newprimaryprogram", "start_date", "end_date")
 
 
+def school_capacity_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every capacity that each school has had, with the days it held."""
+    wh = loaded(spark, sf_dir, "dim_school")
+    return school_reports.school_capacity_history(wh.table("dim_school"), wh.extracts.table("school_statistic"))
+
+
+def incident_rate_by_school_size(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether larger schools have more incidents for each place."""
+    wh = loaded(spark, sf_dir, "incident_fact")
+    return school_reports.incident_rate_by_school_size(wh.table("incident_fact"), wh.table("dim_school"),
+                                                       school_capacity_history(spark, sf_dir), wh.clock)
+
+
+def school_month_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One line for each school and month of 2019, from all four facts."""
+    wh = loaded(spark, sf_dir, "enrollment_fact", "franchise_employment_fact", "incident_fact", "site_visit_fact")
+    tables = ("enrollment_fact", "franchise_employment_fact", "incident_fact", "site_visit_fact", "dim_school", "dim_child",
+              "dim_franchise_employee", "dim_enrollment_status", "dim_employment_status")
+    return school_reports.school_month_scorecard(*map(wh.table, tables), school_capacity_history(spark, sf_dir))
+
+
+def enrollment_retention_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long children stay, by the month in which they first enrolled."""
+    return school_reports.enrollment_retention_cohorts(facts.enrollment_intervals(load_work_enroll(spark, sf_dir), LoadClock()))
+
+
+def staff_turnover_by_school_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many employees leave each school in a year, against how many work there."""
+    wh = loaded(spark, sf_dir, "franchise_employment_fact")
+    intervals = facts.employment_intervals(wh.extracts.table("employee_event"), wh.clock, numbered=False)
+    return school_reports.staff_turnover_by_school_year(
+        wh.table("franchise_employment_fact"), intervals, wh.table("dim_franchise_employee"), wh.table("dim_school"),
+        wh.table("dim_employment_status"),
+    )
+
+
 def calendar_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.calendar_of_events(Extracts(spark, sf_dir).table("child_event"))
 

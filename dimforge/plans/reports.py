@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.functions.calendar import calendar_columns
 from dimforge.functions.text import school_number_value, text_key
-from dimforge.operators.dimensions import current_rows
 from dimforge.plans import facts
+from dimforge.plans.schemas import LINEAGE_NAMES, SPECS
 
 
 def key_to_date(col: str):
@@ -202,6 +202,10 @@ def school_number_resolution(school: DataFrame, incidents: DataFrame, reviews: D
     )
 
 
+# Calendar keys of the days on which staff are counted; as a list they reach the scan.
+FIRSTS_OF_MONTH = [year * 10000 + month * 100 + 1 for year in (2018, 2019) for month in range(1, 13)]
+
+
 def _status_is(col: str, *labels: str):
     return text_key(col).isin(*[label.lower() for label in labels])
 
@@ -209,7 +213,7 @@ def _status_is(col: str, *labels: str):
 def employee_headcount_by_school_month(fact: DataFrame, dim_employee: DataFrame, dim_status: DataFrame) -> DataFrame:
     day = key_to_date("employment_status_date_sk")
     return (
-        fact.filter((F.col("employment_status_date_sk") % 100) == 1)
+        fact.filter(F.col("employment_status_date_sk").isin(FIRSTS_OF_MONTH))
         .join(dim_status.filter(_status_is("employment_status_desc", "HIRE", "ACTIVE"))
               .select("employment_status_sk"), "employment_status_sk")
         .join(dim_employee.select("franchise_employee_sk", "school_sk", "fms_employee_id"), "franchise_employee_sk")
@@ -321,5 +325,29 @@ def calendar_of_events(events: DataFrame) -> DataFrame:
     return days.select(*[cols[k].alias(k) for k in keep])
 
 
-def current_versions(dim: DataFrame) -> DataFrame:
-    return current_rows(dim)
+def school_roster(spark: SparkSession) -> DataFrame:
+    """Children and employees at every current school, from the current-row views of the session."""
+    return spark.sql("""
+        SELECT s.fms_school_id, s.school_name, coalesce(c.n, 0) AS children, coalesce(e.n, 0) AS employees
+        FROM dim_school_cur s
+        LEFT JOIN (SELECT school_sk, count(DISTINCT fms_child_id) AS n FROM dim_child_cur
+                   WHERE person_sk IN (SELECT person_sk FROM dim_person_cur) GROUP BY school_sk) c USING (school_sk)
+        LEFT JOIN (SELECT school_sk, count(DISTINCT fms_employee_id) AS n FROM dim_franchise_employee_cur
+                   WHERE person_sk IN (SELECT person_sk FROM dim_person_cur) GROUP BY school_sk) e USING (school_sk)
+        WHERE s.school_sk <> -1
+    """)
+
+
+def changes_by_month(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of each stored month before and after a refresh, and how many are only in one of them, lineage aside."""
+    (month,) = SPECS[table].partition_by
+    values = [c for c in before.columns if c not in LINEAGE_NAMES]
+    sides = before.select(*values, F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(
+        after.select(*values, F.lit(0).alias("old"), F.lit(1).alias("new"))
+    )
+    rows = sides.groupBy(*values).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    gone = F.greatest(F.col("old") - F.col("new"), F.lit(0))
+    come = F.greatest(F.col("new") - F.col("old"), F.lit(0))
+    return rows.groupBy(F.to_date(F.concat(month, F.lit("01")), "yyyyMMdd").alias("month_start")).agg(
+        F.sum("old").alias("rows_before"), F.sum("new").alias("rows_after"), F.sum(gone).alias("rows_removed"), F.sum(come).alias("rows_added")
+    ).select(F.lit(table).alias("fact_table"), "*")

@@ -181,6 +181,7 @@ ENROLLMENT_FACT = _spec(
     _lengths(),
     unique_by_construction=True,
     partition_by=("status_month",),
+    month_of="enrollment_status_date_sk",
 )
 FRANCHISE_EMPLOYMENT_FACT = _spec(
     "franchise_employment_fact",
@@ -190,6 +191,8 @@ FRANCHISE_EMPLOYMENT_FACT = _spec(
     {},
     unique_by_construction=True,
     partition_by=("status_month",),
+    month_of="employment_status_date_sk",
+    order=("franchise_employee_sk", "employment_status_date_sk", "employment_status_sk"),
 )
 SITE_VISIT_FACT = _spec(
     "site_visit_fact",
@@ -198,6 +201,9 @@ SITE_VISIT_FACT = _spec(
     ["school_sk", "site_visit_type_sk", "site_visit_date_sk"],
     ["school_sk", "site_visit_type_sk", "site_visit_date_sk", "pass_ind"],
     {},
+    partition_by=("visit_month",),
+    month_of="site_visit_date_sk",
+    n_months=50,
 )
 INCIDENT_FACT = _spec(
     "incident_fact",
@@ -205,6 +211,9 @@ INCIDENT_FACT = _spec(
     ["school_sk", "incident_type_sk", "incident_date"],
     ["school_sk", "incident_type_sk", "incident_date"],
     {},
+    partition_by=("incident_month",),
+    month_of="incident_date",
+    n_months=170,
 )
 
 

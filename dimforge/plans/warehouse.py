@@ -6,7 +6,8 @@ batch: it opens the batch, builds the load's plan, writes the new table
 version with its counts observed during the write, checks the table's
 contract, and only then closes the batch ``S`` and publishes the version.
 Any error closes the batch ``F`` with a message naming the failing step and
-leaves the previous version current.
+leaves the previous version current. Data staged for a load, and what a
+failed load wrote, is removed when its batch closes.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.operators.contracts import TableSpec, conform, duplicate_key_rows, row_check_metrics
+from dimforge.functions.text import is_no_school_number
+from dimforge.operators.contracts import TableSpec, conform, duplicate_key_rows, month_number, row_check_metrics
 from dimforge.operators.dimensions import current_rows, literal_rows, stamp_lineage
-from dimforge.operators.keys import checkpointed
+from dimforge.operators.intervals import deal_by_month
+from dimforge.operators.keys import checkpointed, staging
 from dimforge.operators.scd2 import KIND as SCD2_KIND
 from dimforge.operators.scd2 import Scd2Options, scd2_counts, scd2_merge
 from dimforge.plans import dimensions as dims
@@ -30,7 +33,13 @@ from dimforge.plans import schemas
 from dimforge.settings import LoadClock
 from dimforge.sources.extracts import Extracts
 from dimforge.sources.ledger import Ledger
-from dimforge.sources.store import TableStore
+from dimforge.sources.store import Part, TableStore, Version, decode_versions, read_if_written
+
+# A load fails if it must refuse a larger share of the rows it reads.
+REFUSED_LIMIT = 0.05
+REFUSED_ROWS = "source_table string, source_id string, raw_number string, over_limit boolean, batch_sk long"
+# Type-2 dimensions with a view of their current rows.
+CURRENT_VIEWS = ("dim_person", "dim_school", "dim_child", "dim_franchise_employee")
 
 
 class LoadFailed(RuntimeError):
@@ -45,6 +54,20 @@ class ContractViolation(RuntimeError):
     pass
 
 
+class TooManyRefused(RuntimeError):
+    """More source rows than allowed have a school number that cannot be read."""
+
+
+@dataclass(frozen=True)
+class Screened:
+    """Rows of one source as a load reads them, counted while they pass."""
+
+    source: str
+    rows: DataFrame
+    number: str
+    counts: Observation
+
+
 @dataclass
 class LoadResult:
     load: str
@@ -67,7 +90,8 @@ class LoadContext:
     extracts: Extracts
     prefix: str = ""
     counts: dict = field(default_factory=lambda: {"inserted": 0, "updated": 0, "deleted": 0})
-    written: dict = field(default_factory=dict)
+    written: dict[str, Version] = field(default_factory=dict)
+    screened: list[Screened] = field(default_factory=list)
 
     @property
     def spark(self) -> SparkSession:
@@ -85,9 +109,43 @@ class LoadContext:
         self.prefix = prefix
         yield
 
+    def numbered(self, source: str, rows: DataFrame, number: str) -> DataFrame:
+        """``rows`` of ``source`` whose school number can be read; the others are reported when the load ends."""
+        counts = Observation(f"{source}_{self.batch}_screened")
+        junk = is_no_school_number(number)
+        self.screened.append(Screened(source, rows, number, counts))
+        return rows.observe(counts, F.count(F.lit(1)).alias("read"), F.count_if(junk).alias("refused")).filter(~junk)
+
+    def report_refused(self) -> None:
+        """Store the refused rows; more than ``refused_limit`` of all that were read fail the load."""
+        limit, over = self.options.get("refused_limit", REFUSED_LIMIT), []
+        for i, screened in enumerate(self.screened):
+            n = screened.counts.get
+            if not n.get("refused"):
+                continue
+            too_many = n["refused"] > limit * n["read"]
+            refused = screened.rows.filter(is_no_school_number(screened.number)).select(
+                F.lit(screened.source).alias("source_table"),
+                F.col(screened.rows.columns[0]).cast("string").alias("source_id"),
+                F.col(screened.number).alias("raw_number"),
+                F.lit(too_many).alias("over_limit"),
+            )
+            refused.write.parquet(f"{self.wh.root}/refused_rows/batch_sk={self.batch}/source={i}")
+            if too_many:
+                over.append(f"{screened.source}: {n['refused']} of {n['read']} rows have no readable school number")
+        if over:
+            raise TooManyRefused("; ".join(over))
+
+    def _month_digests(self, spec: TableSpec, rows: DataFrame) -> dict[str, str]:
+        """Count and sum of hashes of each month's rows, lineage aside; equal if and only if the rows are."""
+        values = F.xxhash64(*[c for c in spec.columns if c not in schemas.LINEAGE_NAMES]).cast("decimal(38,0)")
+        sums = rows.groupBy(*spec.partition_by).agg(F.count(F.lit(1)).alias("n"), F.sum(values).alias("h")).collect()
+        return {str(r[0]): f"{r['n']}:{r['h']}" for r in sums}
+
     def write(self, spec: TableSpec, frame: DataFrame, metrics: list[Column] | None = None,
-              counted: bool = True, fresh: Column | None = None) -> str:
-        """Write ``frame`` as the batch's new version of ``spec``; returns its path (not yet published).
+              counted: bool = True, fresh: Column | None = None, clustered: bool = False,
+              count_replaced: bool = False) -> Version:
+        """Write ``frame`` as the batch's new version of ``spec``, which is not yet published.
 
         ``metrics`` are observed during the write and name the counts they
         give (inserted, updated, deleted); by default every row written
@@ -96,9 +154,29 @@ class LoadContext:
         run densely above every older key and occur once each; older keys
         passed the same check when they were new. Other tables without a key made unique by their plan get an
         aggregate over the written version.
+
+        Tables stored by month are dealt by month first, unless they come
+        ``clustered`` so. With the load's option ``changed_only`` only the
+        months whose rows differ from the stored ones are written; the new
+        version takes over the files of the others. ``count_replaced`` counts
+        the rows that are replaced as deleted.
         """
+        store = self.wh.store
+        old = store.current().get(spec.name, {})
+        kept: Version = {}
+        if spec.partition_by:
+            (month,) = spec.partition_by
+            frame = frame.withColumn(month, month_number(spec))
+            if self.options.get("changed_only"):
+                before = {m: p.digest for m, p in old.items() if p.digest}
+                if unknown := {m: p for m, p in old.items() if m not in before}:
+                    before |= self._month_digests(spec, store.read_version(spec.name, unknown))
+                after = self._month_digests(spec, conform(frame, spec, extra=[month]))
+                same = [m for m in old if after.get(m) == before.get(m)]
+                kept = {m: Part(old[m].path, old[m].rows, before[m]) for m in same}
+                frame = frame.filter(F.col(month).isin([int(m) for m in after if m not in kept]))
         obs = Observation(f"{spec.name}_{self.batch}_{len(self.written)}")
-        metrics = metrics if metrics is not None else [F.count(F.lit(1)).alias("inserted")]
+        metrics = [*(metrics or [F.count(F.lit(1)).alias("inserted")]), F.count(F.lit(1)).alias("_rows")]
         key_metrics = []
         if fresh is not None and spec.sk is not None:
             sk = F.col(spec.sk)
@@ -109,41 +187,42 @@ class LoadContext:
                 F.max(F.when(~fresh, sk)).alias("_key_old_max"),
             ]
         observed = frame.observe(obs, *metrics, *row_check_metrics(spec), *key_metrics)
-        extra = list(spec.partition_by)
-        if "status_month" in extra and "status_month" not in frame.columns:
-            date_col = [c for c in spec.columns if c.endswith("_date_sk")][0]
-            observed = observed.withColumn("status_month", (F.col(date_col) / 100).cast("int"))
-        out = conform(observed, spec, extra=extra)
+        out = conform(observed, spec, extra=spec.partition_by)
         if spec.partition_by:
-            # A partition's rows meet in few tasks, so it gets few files, and sorted ones let scans skip row groups.
-            out = out.hint("rebalance", *map(F.col, spec.partition_by))
-            out = out.sortWithinPartitions(*spec.partition_by, *spec.key)
-        path = self.wh.store.version_path(spec.name, self.batch)
-        self.wh.store.write(out, path, spec.partition_by)
+            # A month's rows meet in few tasks, so it gets few files, and sorted ones let scans skip row groups.
+            out = out if clustered else deal_by_month(out, month, spec.key, spec.n_months)
+            out = out.sortWithinPartitions(month, *(spec.order or spec.key))
+        path = store.write(out, spec.name, self.batch)
         m = obs.get
+        if spec.partition_by:
+            added, suspect = store.monthly_parts(spec.name, path, () if spec.unique_by_construction else spec.key)
+        else:
+            added, suspect = {"": Part(path, m["_rows"])}, not spec.unique_by_construction
         if counted:
             for k in ("inserted", "updated", "deleted"):
                 if k in m:
                     self.counts[k] = int(m[k])
+        if count_replaced:
+            self.counts["deleted"] = sum(part.rows for name, part in old.items() if name not in kept)
         if m["required_null"]:
             raise ContractViolation(f"{spec.name}: {m['required_null']} rows with NULL in a required column")
         if m["too_long"]:
             raise ContractViolation(f"{spec.name}: {m['too_long']} rows with over-long text")
-        unproven = None if spec.unique_by_construction else self.spark.read.parquet(path)
+        unproven = store.read_version(spec.name, added) if suspect else None
         if key_metrics and m["_key_n"]:
             old_max = -1 if m["_key_old_max"] is None else m["_key_old_max"]
             if m["_key_min"] <= old_max or m["_key_max"] - m["_key_min"] + 1 != m["_key_n"]:
                 raise ContractViolation(f"{spec.name}: new keys {m['_key_min']}..{m['_key_max']} are not "
                                         f"{m['_key_n']} dense keys above {old_max}")
-            unproven = self.spark.read.parquet(path).filter(F.col(spec.sk) > old_max)
+            unproven = store.read_version(spec.name, added).filter(F.col(spec.sk) > old_max)
         if unproven is not None:
             dup = duplicate_key_rows(unproven, spec).limit(1).collect()
             if dup:
                 raise ContractViolation(
                     f"{spec.name}: duplicate key {dict((k, dup[0][k]) for k in spec.key)}"
                 )
-        self.written[spec.name] = path
-        return path
+        self.written[spec.name] = kept | added
+        return self.written[spec.name]
 
 
 @dataclass(frozen=True)
@@ -172,8 +251,9 @@ class Warehouse:
             rows = [unknown[name]] if name in unknown else []
             return lambda: literal_rows(spark, rows, spec.schema)
 
-        self.store = TableStore(spark, self.root, {n: initial(n) for n in schemas.SPECS})
+        self.store = TableStore(spark, self.root, schemas.SPECS, {n: initial(n) for n in schemas.SPECS})
         self.store.restore(self.ledger.published_tables())
+        self._has_views = False
 
     def fork(self, root: str, without: tuple[str, ...] = (), clock: LoadClock | None = None,
              extracts: Extracts | None = None) -> "Warehouse":
@@ -219,9 +299,31 @@ class Warehouse:
         df = self.store.read(name)
         return df.select(*spec.columns, *[c for c in spec.partition_by if c in df.columns])
 
+    def create_views(self) -> None:
+        """Make ``dim_person_cur`` and the other current-row views known to SQL; they follow every later load of this warehouse."""
+        self._has_views = True
+        for name in CURRENT_VIEWS:
+            current_rows(self.table(name)).createOrReplaceTempView(f"{name}_cur")
+
+    def refused_rows(self) -> DataFrame:
+        """Source rows that loads set aside because their school number cannot be read."""
+        stored = read_if_written(self.spark, f"{self.root}/refused_rows")
+        return self.spark.createDataFrame([], REFUSED_ROWS) if stored is None else stored.drop("source")
+
     def ledger_frame(self) -> DataFrame:
         return self.ledger.frame()
 
+    def load_report(self) -> DataFrame:
+        """The ledger, with ``table_rows``: how many rows each load left in its table."""
+        rows = []
+        for event in self.ledger._events:
+            if event["published"]:
+                (load,) = LOAD_BY_DESC[event["batch_desc"]]
+                version = decode_versions(event["published"])[LOADS[load].target]
+                rows.append((event["batch_sk"], sum(part.rows for part in version.values())))
+        counted = self.spark.createDataFrame(rows, "batch_sk long, table_rows long")
+        return self.ledger_frame().join(counted, "batch_sk", "left")
+
     def run(self, load: str | Load, batch_sk: int | None = None, clock: LoadClock | None = None,
             extracts: Extracts | None = None, **options) -> LoadResult:
         """Run one load as one audited batch; raises :class:`LoadFailed` after recording F.
@@ -238,17 +340,22 @@ class Warehouse:
 
     def execute(self, spec: Load, batch: int, clock: LoadClock | None = None, extracts: Extracts | None = None,
                 **options) -> LoadResult:
-        """Run ``spec`` in the already opened ``batch`` and close it S or F."""
+        """Run ``spec`` in the already opened ``batch`` and close it S or F; what was staged for it is then gone."""
         ctx = LoadContext(self, batch, options, clock or self.clock, extracts or self.extracts)
         try:
-            spec.build(ctx)
+            with staging(self.spark):
+                spec.build(ctx)
+                ctx.report_refused()
         except Exception as exc:
-            text = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            message = ctx.prefix + text
-            self.ledger.close(batch, "F", message=message, **ctx.counts)
+            text = ctx.prefix + (str(exc).strip() or type(exc).__name__)
+            message = text.splitlines()[0]
+            self.ledger.close(batch, "F", message=message, error_text=text, **ctx.counts)
+            self.store.discard(batch)
             raise LoadFailed(spec.name, batch, message) from exc
         self.ledger.close(batch, "S", published=ctx.written, **ctx.counts)
         self.store.restore(ctx.written)
+        if self._has_views:
+            self.create_views()
         return LoadResult(spec.name, batch, "S", **ctx.counts)
 
 
@@ -323,7 +430,8 @@ def build_dim_person(ctx: LoadContext) -> None:
 def build_dim_school(ctx: LoadContext) -> None:
     _scd2_load(
         ctx, schemas.DIM_SCHOOL, dims.SCHOOL,
-        lambda: dims.stage_school(ctx.source("school"), ctx.source("school_statistic"), ctx.table("dim_school_market")),
+        lambda: dims.stage_school(ctx.numbered("school", dims.real_schools(ctx.source("school")), "number"),
+                                  ctx.source("school_statistic"), ctx.table("dim_school_market")),
     )
 
 
@@ -351,46 +459,52 @@ def _lookup_versions(ctx: LoadContext, name: str) -> DataFrame:
     return dim
 
 
-def build_enrollment_fact(ctx: LoadContext) -> None:
-    overlap = ctx.options.get("overlap", True)
+def build_work_enroll(ctx: LoadContext, counted: bool = True) -> None:
     with ctx.step("WORK: "):
         work = facts.work_enroll_rows(ctx.source("child_event"), ctx.source("program_transition"))
-        work_path = ctx.write(schemas.WORK_ENROLL_FACT, work, counted=False)
+        ctx.write(schemas.WORK_ENROLL_FACT, work, counted=counted)
+
+
+def build_enrollment_fact(ctx: LoadContext) -> None:
+    overlap = ctx.options.get("overlap", True)
+    build_work_enroll(ctx, counted=False)
+    work = ctx.wh.store.read_version("work_enroll_fact", ctx.written["work_enroll_fact"])
     with ctx.step("LOAD: "):
         rows = facts.enrollment_fact_rows(
-            ctx.spark.read.parquet(work_path), ctx.source("child"), ctx.source("school"),
+            work, ctx.source("child"), ctx.source("school"),
             _lookup_versions(ctx, "dim_child"), _lookup_versions(ctx, "dim_school"),
-            ctx.table("dim_enrollment_status"), ctx.clock, overlap=overlap,
+            ctx.table("dim_enrollment_status"), ctx.clock, overlap=overlap, by_month=True,
         )
         stamped = stamp_lineage(rows, user=ctx.clock.user, system="FMS", batch=ctx.batch)
-        ctx.write(schemas.ENROLLMENT_FACT, stamped)
+        ctx.write(schemas.ENROLLMENT_FACT, stamped, clustered=True)
 
 
 def build_employment_fact(ctx: LoadContext) -> None:
     with ctx.step("LOAD: "):
         rows = facts.employment_fact_rows(
             ctx.source("employee_event"), _lookup_versions(ctx, "dim_franchise_employee"),
-            ctx.table("dim_employment_status"), ctx.clock, overlap=ctx.options.get("overlap", True),
+            ctx.table("dim_employment_status"), ctx.clock, overlap=ctx.options.get("overlap", True), by_month=True,
         )
-        ctx.write(schemas.FRANCHISE_EMPLOYMENT_FACT, rows)
+        ctx.write(schemas.FRANCHISE_EMPLOYMENT_FACT, rows, clustered=True, count_replaced=True)
 
 
 def build_site_visit_fact(ctx: LoadContext) -> None:
     with ctx.step("LOAD: "):
+        reviews = ctx.numbered("site_review", facts.qualifying_reviews(ctx.source("site_review"), ctx.clock), "school_number")
         rows = facts.site_visit_rows(
-            ctx.source("site_review"), ctx.source("visit_form"), _lookup_versions(ctx, "dim_school"),
+            reviews, ctx.source("visit_form"), _lookup_versions(ctx, "dim_school"),
             ctx.table("dim_site_visit_type"), ctx.clock,
         )
-        ctx.write(schemas.SITE_VISIT_FACT, rows)
+        ctx.write(schemas.SITE_VISIT_FACT, rows, count_replaced=True)
 
 
 def build_incident_fact(ctx: LoadContext) -> None:
     with ctx.step("LOAD: "):
-        school = _lookup_versions(ctx, "dim_school")
+        incidents = ctx.numbered("incidentbase", facts.qualifying_incidents(ctx.source("incidentbase"), ctx.clock), "accountnumber")
         rows = facts.incident_rows(
-            ctx.source("incidentbase"), ctx.source("subjectbase"), school, ctx.table("dim_incident_type"), ctx.clock
+            incidents, ctx.source("subjectbase"), _lookup_versions(ctx, "dim_school"), ctx.table("dim_incident_type"), ctx.clock
         )
-        ctx.write(schemas.INCIDENT_FACT, rows)
+        ctx.write(schemas.INCIDENT_FACT, rows, count_replaced=True)
 
 
 # The loads in dependency order: lookups and the calendar first, then the
@@ -416,20 +530,22 @@ LOAD_ORDER = (
     Load("site_visit_fact", "LOAD: SITE_VISIT_FACT", "site_visit_fact", build_site_visit_fact),
     Load("incident_fact", "LOAD: INCIDENT_FACT", "incident_fact", build_incident_fact),
 )
-LOADS = {load.name: load for load in LOAD_ORDER}
-LOAD_BY_DESC = {load.description: (load.name,) for load in LOAD_ORDER}
+# The enrollment fact writes its work table itself; this load makes the work table alone.
+WORK_ENROLL = Load("work_enroll_fact", "LOAD: WORK_ENROLL_FACT", "work_enroll_fact", build_work_enroll)
+LOADS = {load.name: load for load in (*LOAD_ORDER, WORK_ENROLL)}
+LOAD_BY_DESC = {load.description: (load.name,) for load in LOADS.values()}
 
 _TYPE2_OPTIONS = {"null_safe", "preserve_history", "reactivate"}
 # What each load can be asked for; the others take no options.
 OPTIONS = {
     "dim_person": _TYPE2_OPTIONS,
-    "dim_school": _TYPE2_OPTIONS,
+    "dim_school": _TYPE2_OPTIONS | {"refused_limit"},
     "dim_child": _TYPE2_OPTIONS | {"versions"},
     "dim_franchise_employee": _TYPE2_OPTIONS | {"versions"},
-    "enrollment_fact": {"overlap", "versions"},
-    "franchise_employment_fact": {"overlap", "versions"},
-    "site_visit_fact": {"versions"},
-    "incident_fact": {"versions"},
+    "enrollment_fact": {"overlap", "versions", "changed_only"},
+    "franchise_employment_fact": {"overlap", "versions", "changed_only"},
+    "site_visit_fact": {"versions", "changed_only", "refused_limit"},
+    "incident_fact": {"versions", "changed_only", "refused_limit"},
 }
 
 # Which published tables each load reads.
@@ -457,7 +573,7 @@ def loads_needed(targets: list[str]) -> list[str]:
 
     for t in targets:
         visit(t)
-    return [load.name for load in LOAD_ORDER if load.name in need]
+    return [name for name in LOADS if name in need]
 
 
 def load_levels(names: list[str]) -> list[list[str]]:
@@ -476,12 +592,12 @@ def load_levels(names: list[str]) -> list[list[str]]:
 
 
 def run_all(wh: Warehouse, loads: list[str] | None = None, skip_done: bool = False,
-            concurrency: int = 4) -> list[LoadResult]:
+            concurrency: int = 4, **options) -> list[LoadResult]:
     """Run ``loads`` (default: every load) in dependency order, one batch each.
 
     Loads that do not depend on each other run concurrently as separate
-    Spark jobs (``concurrency`` at a time); batches are still opened in load
-    order, so batch keys follow the dependency order. With ``skip_done`` a
+    Spark jobs (``concurrency`` at a time); their batch numbers are reserved in load
+    order, so they follow the dependency order, and each batch opens when its load starts. Each load takes those of the ``options`` that it knows. With ``skip_done`` a
     load already completed by this warehouse's current run is not run
     again, which lets an interrupted run be resumed. The first failure is
     raised once its level has finished.
@@ -490,18 +606,12 @@ def run_all(wh: Warehouse, loads: list[str] | None = None, skip_done: bool = Fal
     todo = [n for n in (loads or [load.name for load in LOAD_ORDER]) if n not in done]
     results: list[LoadResult] = []
     for level in load_levels(todo):
-        batches = [(LOADS[name], wh.ledger.open(LOADS[name].description)) for name in level]
-        if concurrency > 1 and len(batches) > 1:
-            with ThreadPoolExecutor(max_workers=concurrency) as pool:
-                futures = [pool.submit(wh.execute, spec, batch) for spec, batch in batches]
-            outcomes = [f.exception() or f.result() for f in futures]
-        else:
-            outcomes = []
-            for spec, batch in batches:
-                try:
-                    outcomes.append(wh.execute(spec, batch))
-                except LoadFailed as exc:
-                    outcomes.append(exc)
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            futures = [
+                pool.submit(wh.run, name, batch, **{k: v for k, v in options.items() if k in OPTIONS.get(name, ())})
+                for name, batch in zip(level, wh.ledger.reserve(len(level)))
+            ]
+        outcomes = [f.exception() or f.result() for f in futures]
         for outcome in outcomes:
             if isinstance(outcome, BaseException):
                 raise outcome

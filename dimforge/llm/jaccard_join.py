@@ -285,17 +285,34 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     joined = materialize(
         described.join(linked, "set_id", "left").withColumn("class", F.coalesce("component", "set_id")), "joined"
     )
-    smallest = joined.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    return joined.join(smallest, "class", "left").select(
+    # Most documents are alone in their class, so few classes are joined.
+    smallest = materialize(
+        joined.filter("class is not null")
+        .groupBy("class")
+        .agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
+        .filter("n > 1")
+        .select("class", "component_id"),
+        "classes",
+    )
+    return joined.join(broadcast_if_small(smallest), "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, without those that a document with a smaller id stands for."""
-    found = similar_documents(docs)
-    copies = materialize(found.filter("doc_id != component_id").select(F.col("doc_id").alias("copy")).distinct(), "copies")
-    return docs.join(broadcast_if_small(copies), F.col("doc_id") == F.col("copy"), "left_anti")
+    """The rows of ``docs``, all columns unchanged, without those that a document with a smaller id stands for.
+
+    Of fully repeated rows one stays.
+    """
+    found = materialize(similar_documents(docs), "similar")
+    only = lambda rows, name: broadcast_if_small(materialize(rows.select(F.col("doc_id").alias("found_id")).distinct(), name))
+    copies = only(found.filter("doc_id != component_id"), "copies")
+    repeated = only(found.groupBy("doc_id").count().filter("count > 1"), "repeated")
+    left = docs.join(copies, docs["doc_id"] == copies["found_id"], "left_anti")
+    if repeated.isEmpty():
+        return left
+    again = docs["doc_id"] == repeated["found_id"]
+    return left.join(repeated, again, "left_anti").unionByName(left.join(repeated, again, "left_semi").distinct())
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A rule names a host, all its subdomains and a path prefix. Where several fit a page, the longest decides. Hosts then form
 a graph: an edge for each host that a page links to, and edges in both directions between a host and the domain above
-it. Trust starts at hosts with pages that rules allow and follows the links (personalised PageRank). Distrust starts at
+it, unless anyone can register names there. Trust starts at hosts with pages that rules allow and follows the links (personalised PageRank). Distrust starts at
 hosts with blocked pages and runs against the links, since a host answers for what it links to. A page without a rule
 is blocked if its host's distrust exceeds its trust.
 
@@ -30,10 +30,13 @@ RULES = (
     ("block", "com", "/de/"),
 )
 DAMPING = 0.85
-ITERATIONS = 12
-STEPS_PER_TABLE = 4
+#: Scores have settled once a round of steps moves less than this part of them.
+TOLERANCE = 1e-4
+STEPS_PER_TABLE = 8
+#: Top-level domains, and the names below a country's under which anyone can register.
+PUBLIC_SUFFIX = r"^([^.]*|(ac|co|com|edu|go|gob|gov|mil|ne|net|nom|or|org)\.[a-z]{2})$"
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-LINKED_HOST = r"""(?i)\bhref\s*=\s*["']?\s*https?://([^/?#"'\s>]+)"""
+LINKED_HOST = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
 
 def lower_ascii(text: Column) -> Column:
@@ -77,6 +80,7 @@ def host_links(pages: DataFrame) -> DataFrame:
         .distinct()
         .select("source", F.regexp_extract("source", r"^[^.]*\.([^.]*\..*)$", 1).alias("target"))
     )
+    domains = domains.filter(~F.col("target").rlike(PUBLIC_SUFFIX))
     above = domains.unionByName(domains.select(F.col("target").alias("source"), F.col("source").alias("target")))
     return (
         linked.unionByName(above)
@@ -86,8 +90,8 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, iterations: int = ITERATIONS) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after the given number of steps.
+def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+    """``host``, ``trust`` and ``distrust`` once they have settled.
 
     ``seeds`` has ``host``, ``trust`` and ``distrust``, the restart weights; each sums to one or zero. Both scores move
     in the same joins. A host without onward links gives its score to nobody.
@@ -105,17 +109,20 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, iterati
         seeds.unpivot("host", ["trust", "distrust"], "kind", "score").filter("score > 0").select("kind", "host", "score"),
         "seeds",
     )
-    scores = start
-    for step in range(1, iterations + 1):
-        given = (
-            scores.withColumnRenamed("host", "giver")
-            .join(shares, ["kind", "giver"])
-            .select("kind", "host", (F.col("score") * F.col("share") * damping).alias("score"))
-        )
-        restart = start.withColumn("score", F.col("score") * (1 - damping))
-        scores = given.unionByName(restart).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % STEPS_PER_TABLE == 0:
-            scores = materialize(scores, "scores")
+    restart = start.withColumn("score", F.col("score") * (1 - damping))
+    scores, moved = start, 1.0
+    while moved > tolerance:
+        before = scores
+        for _ in range(STEPS_PER_TABLE):
+            given = (
+                scores.withColumnRenamed("host", "giver")
+                .join(shares, ["kind", "giver"])
+                .select("kind", "host", (F.col("score") * F.col("share") * damping).alias("score"))
+            )
+            scores = given.unionByName(restart).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = materialize(scores, "scores")
+        change = scores.unionByName(before.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("by"))
+        moved = change.agg(F.sum(F.abs("by"))).first()[0] or 0.0
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -180,7 +180,8 @@ def prove(leaves: DataFrame, levels: int = LEVELS) -> DataFrame:
     digest of the row as someone presents it). The result has ``doc_id``, ``leaf``, the group's ``subroot``, the ``root``,
     ``proof_sha256``, ``folded_root`` and ``verified``.
     """
-    ordered = materialize(dense_index(leaves, ["lang", "doc_id", "leaf"], "at"), "leaves")
+    # Rows are hashed once; sorting reads its input twice.
+    ordered = materialize(dense_index(materialize(leaves, "digests"), ["lang", "doc_id", "leaf"], "at"), "leaves")
     groups = ordered.groupBy(F.col("lang").alias("group")).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("size"))
     groups = materialize(dense_index(groups, ["group"], "tree"), "groups")
     placed = materialize(

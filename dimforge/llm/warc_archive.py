@@ -11,6 +11,7 @@ stops the job. Null payloads are stored as empty ones. Null URLs give an empty t
 from __future__ import annotations
 
 import base64
+import datetime as dt
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.storage import new_folder
 
+#: Tells readers that a revisit's payload is that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 
 
@@ -31,7 +34,7 @@ def base32(digest: Column) -> Column:
     return encode(digest)
 
 
-def record_head(record_type: Column, refers_to: Column) -> Column:
+def record_head(record_type: Column, refers_to: Column, date: dt.datetime) -> Column:
     """WARC header, blank line and HTTP header of one record; HTTP bytes count towards the record's length."""
     http = F.concat(F.lit(HTTP_HEAD), F.col("payload_bytes").cast("string"), F.lit("\r\n\r\n"))
     stored = F.when(record_type == "response", F.col("payload_bytes")).otherwise(F.lit(0))
@@ -40,12 +43,12 @@ def record_head(record_type: Column, refers_to: Column) -> Column:
         record_type,
         F.lit("\r\nWARC-Record-ID: <urn:page:"),
         F.col("page_id").cast("string"),
-        F.lit(">\r\nWARC-Target-URI: "),
+        F.lit(f">\r\nWARC-Date: {date:%Y-%m-%dT%H:%M:%SZ}\r\nWARC-Target-URI: "),
         # A line break would end the header field.
         F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", " "),
         F.lit("\r\nWARC-Payload-Digest: sha1:"),
         F.col("payload_digest"),
-        F.coalesce(F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), refers_to.cast("string"), F.lit(">")), F.lit("")),
+        F.coalesce(F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), refers_to.cast("string"), F.lit(f">\r\nWARC-Profile: {SAME_PAYLOAD}")), F.lit("")),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         (F.octet_length(http) + stored).cast("string"),
         F.lit("\r\n\r\n"),
@@ -53,8 +56,11 @@ def record_head(record_type: Column, refers_to: Column) -> Column:
     )
 
 
-def write_archive(pages: DataFrame, folder: str) -> None:
-    """Write the tables ``payloads`` and ``headers`` of an archive of ``pages`` (page_id, url, html) below ``folder``."""
+def write_archive(pages: DataFrame, folder: str, date: dt.datetime | None = None) -> None:
+    """Write the tables ``payloads`` and ``headers`` of an archive of ``pages`` (page_id, url, html) below ``folder``.
+
+    ``date`` is when the pages were captured, in UTC; by default it is now.
+    """
     payload = F.coalesce(F.encode("html", "utf-8"), F.lit(b""))
     pages.select(payload.alias("payload")).groupBy(F.sha2("payload", 256).alias("digest")).agg(
         F.first("payload").alias("payload")
@@ -71,7 +77,7 @@ def write_archive(pages: DataFrame, folder: str) -> None:
     records = pages.sparkSession.read.parquet(f"{folder}/digests")
     firsts = records.groupBy("digest").agg(F.min("page_id").alias("first_id"))
     revisit = F.col("page_id") != F.col("first_id")
-    head = record_head(F.when(revisit, "revisit").otherwise("response"), F.when(revisit, F.col("first_id")))
+    head = record_head(F.when(revisit, "revisit").otherwise("response"), F.when(revisit, F.col("first_id")), date or dt.datetime.now(dt.UTC))
     records.join(firsts, "digest").withColumn("payload_digest", base32(F.col("sha1"))).select(
         "page_id", "digest", F.encode(head, "utf-8").alias("head")
     ).write.parquet(f"{folder}/headers")

@@ -56,6 +56,15 @@ def test_classes_equal_brute_force(spark, monkeypatch):
     assert jaccard_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_one_of_repeated_rows_stays_whatever_the_other_columns_are_called(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, text, 5, "a"), (1, text, 5, "a"), (2, text, 6, "b"), (3, None, 7, "c"), (3, None, 7, "c"), (4, "x " * 200_000, 8, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copy int, found_id string")
+    kept = jaccard_join.keep_one_of_each(docs)
+    assert kept.columns == docs.columns and sorted(r.copy for r in kept.collect()) == [5, 7, 8]
+    assert jaccard_join.keep_one_of_each(docs.limit(0)).count() == 0
+
+
 def test_a_region_loses_no_link():
     rng = np.random.default_rng(2)
     bases = [rng.choice(4000, 60, replace=False) for _ in range(12)]

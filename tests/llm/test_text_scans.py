@@ -1,5 +1,8 @@
 """Quality rules and license scans on small texts with hand-worked results."""
 
+import random
+import re
+
 from dimforge.llm import host_rules
 from dimforge.llm.license_templates import compile_template, scan_licenses, scan_text, TEMPLATES, MENTIONS
 
@@ -45,6 +48,49 @@ def test_templates_accept_only_the_whole_mandatory_wording():
     assert match("copyright all rights not reserved") == 0
 
 
+def as_expression(template):
+    """A template as a regular expression over words that each end in a blank."""
+
+    def word(text):
+        gap = re.fullmatch(r"\{(#?)(\d)\}", text)
+        return rf"(?:{r'\d' if gap[1] else r'\S'}+ ){{0,{gap[2]}}}" if gap else f"{text} "
+
+    run = lambda text: "".join(map(word, text.split()))
+    choice = lambda text: f"(?:{'|'.join(map(run, text.split('|')))})"
+    parts = re.findall(r"\[[^]]*\]|\([^)]*\)|[^\[(]+", template)
+    return "".join(choice(p[1:-1]) + "?" * (p[0] == "[") if p[0] in "[(" else run(p) for p in parts)
+
+
+def test_automata_accept_what_an_expression_over_words_accepts():
+    draw = random.Random(2)
+    for template in ["a (b|b c) [d] {1} e", "a {#2} [b {#1}|c] a", "[a] b {2} [c|c d] b", "a [b] [b] {1} (c|d)"]:
+        a, expression, lengths = compile_template(template), re.compile(as_expression(template)), set()
+        for _ in range(4000):
+            words = draw.choices(["a", "b", "c", "d", "e", "7"], k=draw.randrange(1, 8))
+            ends = [n for n in range(1, len(words) + 1) if expression.fullmatch(" ".join(words[:n]) + " ")]
+            assert a.match([w.encode() for w in words], 0) == max(ends, default=0), (template, words)
+            lengths.update(ends)
+        assert len(lengths) > 1
+
+
+def test_a_word_that_changes_the_license_is_no_version():
+    labels = lambda text: scan_text(text, MENTIONS, tuple(TEMPLATES.items()))[5]
+    notice = "Licensed under a Creative Commons Attribution{} License.".format
+    assert [labels(notice(x)) for x in ("", " 4.0 International", "-NoDerivatives 4.0", "-NonCommercial", "-Something")] == [
+        "cc-by", "cc-by", "cc-by-nd", "cc-by-nc-only", ""]
+    header = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+    License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+    assert labels(header) == "gpl-header" and labels(header.replace("GNU General", "GNU Lesser General")) == "lgpl-header"
+    assert labels("""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+    distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""") == "mpl-header"
+
+
+def test_scans_of_empty_tables_long_texts_and_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "x " * 300_000 + "the mit license", 5, "y")], "doc_id long, text string, n_words int, labels string")
+    assert [(r.n_words, r.first_word, r.labels) for r in scan_licenses(docs).collect()] == [(300_003, 300_000, "mit")]
+    assert scan_licenses(docs.limit(0)).count() == 0
+
+
 def test_mentions_and_notices(spark):
     templates = tuple(TEMPLATES.items())
     text = "Intro. Released under the MIT License. See the MIT license; Licensed under CC BY-NC 4.0."

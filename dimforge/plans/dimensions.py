@@ -124,6 +124,17 @@ def stage_person(person: DataFrame) -> DataFrame:
     )
 
 
+def without_erased(people: DataFrame, erased: DataFrame) -> DataFrame:
+    """``people``, in dimension form, with the unknown member's name and no birth date where ``erased`` names their id.
+
+    Staged and stored rows of an erased person look alike, so a load never sees a change in them.
+    """
+    gone = erased.select("fms_person_id", F.lit(True).alias("_erased")).distinct()
+    blank = {"first_name": F.lit(schemas.UNKNOWN_PERSON), "last_name": F.lit(schemas.UNKNOWN_PERSON), "date_of_birth": F.lit(None)}
+    marked = people.join(gone, "fms_person_id", "left")
+    return marked.select(*[F.when(F.col("_erased"), blank[c]).otherwise(F.col(c)).alias(c) if c in blank else c for c in people.columns])
+
+
 def latest_capacity(statistics: DataFrame) -> DataFrame:
     """Each school's newest calculation; ties on the timestamp take the larger value, NULL lowest."""
     s = statistics.select("schoolid", "calculationdate", "ftecapacity")

@@ -316,6 +316,19 @@ def school_month_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
     return school_reports.school_month_scorecard(*map(wh.table, tables), school_capacity_history(spark, sf_dir))
 
 
+def failed_visit_follow_up(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What followed each failed quality visit until the school passed again."""
+    wh = loaded(spark, sf_dir, "site_visit_fact", "incident_fact")
+    return school_reports.failed_visit_follow_up(*map(wh.table, ("site_visit_fact", "incident_fact", "dim_school")))
+
+
+def registration_conversion_by_market(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many registered children enroll, and how soon, in each market."""
+    wh = loaded(spark, sf_dir, "work_enroll_fact", "dim_child")
+    tables = ("work_enroll_fact", "dim_child", "dim_school", "dim_school_market")
+    return school_reports.registration_conversion_by_market(*map(wh.table, tables))
+
+
 def enrollment_retention_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long children stay, by the month in which they first enrolled."""
     return school_reports.enrollment_retention_cohorts(facts.enrollment_intervals(load_work_enroll(spark, sf_dir), LoadClock()))

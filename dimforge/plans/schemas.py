@@ -217,6 +217,10 @@ INCIDENT_FACT = _spec(
 )
 
 
+#: Name of the unknown person, which also replaces that of an erased one.
+UNKNOWN_PERSON = "DEFAULT PERSON"
+
+
 def _default_lineage(validity_type=dt.date) -> dict:
     low, high = LOW_DATE, HIGH_DATE
     if validity_type is dt.datetime:
@@ -236,7 +240,7 @@ def unknown_members(user: str) -> dict[str, dict]:
     lin = {**_default_lineage(), "last_update_user": user}
     lin_ts = {**_default_lineage(dt.datetime), "last_update_user": user}
     return {
-        "dim_person": dict(person_sk=-1, fms_person_id=-1, first_name="DEFAULT PERSON", last_name="DEFAULT PERSON",
+        "dim_person": dict(person_sk=-1, fms_person_id=-1, first_name=UNKNOWN_PERSON, last_name=UNKNOWN_PERSON,
                            date_of_birth=None, **lin),
         "dim_school": dict(school_sk=-1, school_number=-1, school_name="DEFAULT_SCHOOL", fms_school_id=-1,
                            school_market_sk=-1, opening_date=None, capacity=Decimal("0.00"), state_code="",

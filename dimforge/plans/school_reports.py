@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.text import text_key
@@ -141,6 +141,61 @@ def school_month_scorecard(
     )
 
 
+def failed_visit_follow_up(visits: DataFrame, incidents: DataFrame, dim_school: DataFrame) -> DataFrame:
+    """How long each school took to pass again after a failed visit, and its failed visits and incidents until then.
+
+    Visits and incidents are first counted by day, so the window over a school holds one row for each day at most. A day
+    on which some visits fail counts as failed.
+    """
+    schools = dim_school.select("school_sk", "fms_school_id")
+    key = ["fms_school_id", "day"]
+    visited = visits.select("school_sk", key_to_date("site_visit_date_sk").alias("day"), "pass_ind", F.lit(0).alias("incident"))
+    happened = incidents.select("school_sk", F.to_date("incident_date").alias("day"), F.lit(None).cast("boolean").alias("pass_ind"), F.lit(1).alias("incident"))
+    days = visited.unionByName(happened).join(schools, "school_sk").groupBy(*key).agg(F.min("pass_ind").alias("passed"), F.sum("incident").alias("incidents"))
+    from_here = Window.partitionBy("fms_school_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    onwards = days.withColumns({
+        "failed_onwards": F.sum((~F.coalesce("passed", F.lit(True))).cast("long")).over(from_here),
+        "incidents_onwards": F.sum("incidents").over(from_here),
+    })
+    next_pass = F.min(F.when(F.col("passed"), F.struct("day", "failed_onwards", "incidents_onwards"))).over(from_here)
+    failed = onwards.withColumn("next", next_pass).filter(~F.col("passed"))
+    after = lambda count: F.coalesce(F.col(f"next.{count}"), F.lit(0))
+    return failed.select(
+        "fms_school_id", F.col("day").alias("visit_date"), F.col("next.day").alias("next_pass_date"),
+        F.date_diff("next.day", "day").alias("days_to_pass"),
+        (F.col("failed_onwards") - after("failed_onwards")).alias("failed_visits"),
+        (F.col("incidents_onwards") - F.col("incidents") - after("incidents_onwards")).alias("incidents"),
+    )
+
+
+def registration_conversion_by_market(work: DataFrame, dim_child: DataFrame, dim_school: DataFrame, dim_market: DataFrame) -> DataFrame:
+    """How many registered children enroll, and after how many days, by market and month of registration.
+
+    Enrollments before the first registration do not count. A child counts once in each market of its schools.
+    """
+    dated = work.select("childid", text_key("type").alias("kind"), F.col("dateofoccurrence").alias("day"))
+    registered = dated.filter("kind = 'registration'").groupBy("childid").agg(F.min("day").alias("registered_on"))
+    enrolled = (
+        dated.filter("kind = 'enrollment'").distinct().join(registered, "childid").filter("day >= registered_on")
+        .groupBy("childid").agg(F.min("day").alias("enrolled_on"))
+    )
+    markets = (
+        _real(dim_child, "child_sk").select(F.col("fms_child_id").alias("childid"), "school_sk")
+        .join(_real(dim_school, "school_sk").select("school_sk", "school_market_sk"), "school_sk")
+        .join(_real(dim_market, "school_market_sk").select("school_market_sk", "school_market_name"), "school_market_sk")
+        .select("childid", "school_market_name").distinct()
+    )
+    waited = F.date_diff("enrolled_on", "registered_on")
+    children = registered.join(enrolled, "childid", "left").join(markets, "childid")
+    return children.groupBy("school_market_name", F.trunc("registered_on", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("registered"),
+        F.count("enrolled_on").alias("enrolled"),
+        F.count_if(waited <= 30).alias("enrolled_30_days"),
+        F.count_if(waited <= 90).alias("enrolled_90_days"),
+        F.median(waited).alias("median_days"),
+    )
+
+
 def enrollment_retention_cohorts(intervals: DataFrame, last_month: dt.date = dt.date(2019, 12, 1)) -> DataFrame:
     """Of the children first enrolled in a month, how many are enrolled at the end of each later one."""
     enrolled = intervals.filter(text_key("type") == "enrollment").select("childid", "start_date", "end_date")

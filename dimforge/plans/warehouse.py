@@ -13,6 +13,7 @@ failed load wrote, is removed when its batch closes.
 from __future__ import annotations
 
 import contextlib
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -20,6 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.files import exists
 from dimforge.functions.text import is_no_school_number
 from dimforge.operators.contracts import TableSpec, conform, duplicate_key_rows, month_number, row_check_metrics
 from dimforge.operators.dimensions import current_rows, literal_rows, stamp_lineage
@@ -264,6 +266,8 @@ class Warehouse:
         """
         other = Warehouse(self.spark, root, extracts or self.extracts, clock or self.clock)
         other.store.restore({t: p for t, p in self.store.current().items() if t not in without})
+        if (erased := self.erased_persons()) is not None:
+            erased.write.mode("append").parquet(f"{other.root}/erased_persons")
         return other
 
     @classmethod
@@ -305,6 +309,33 @@ class Warehouse:
         for name in CURRENT_VIEWS:
             current_rows(self.table(name)).createOrReplaceTempView(f"{name}_cur")
 
+    def erased_persons(self) -> DataFrame | None:
+        """``fms_person_id`` of everyone who was ever erased; None if nobody was."""
+        return read_if_written(self.spark, f"{self.root}/erased_persons")
+
+    def erase_persons(self, people: DataFrame) -> list[str]:
+        """Blank name and birth date of ``people`` (fms_person_id) in all their rows, past versions included.
+
+        The requests are stored first, and every later person load heeds them. Call this while no batch is open; it takes
+        no batch number, and can be repeated if it was interrupted. Older versions of the table that this run wrote are
+        removed. Returns the folders of those that earlier runs wrote: they still hold the old values, and whoever runs
+        the warehouse must delete them.
+        """
+        people.select(F.col("fms_person_id").cast("long")).distinct().write.mode("append").parquet(f"{self.root}/erased_persons")
+        name, versions = "dim_person", self.ledger.published_versions("dim_person")
+        if not versions:
+            return []
+        rows = sum(part.rows for part in versions[-1].values())
+        clean = conform(dims.without_erased(self.table(name), self.erased_persons()), schemas.SPECS[name])
+        version = {"": Part(self.store.write(clean, name, f"erasure-{uuid.uuid4().hex}"), rows)}
+        self.ledger.republish(name, version)
+        self.store.restore({name: version})
+        self.store.drop_superseded(name)
+        if self._has_views:
+            self.create_views()
+        old = dict.fromkeys(part.path for v in versions for part in v.values())
+        return [path for path in old if exists(self.spark, path)]
+
     def refused_rows(self) -> DataFrame:
         """Source rows that loads set aside because their school number cannot be read."""
         stored = read_if_written(self.spark, f"{self.root}/refused_rows")
@@ -315,13 +346,13 @@ class Warehouse:
 
     def load_report(self) -> DataFrame:
         """The ledger, with ``table_rows``: how many rows each load left in its table."""
-        rows = []
+        rows = {}
         for event in self.ledger._events:
             if event["published"]:
                 (load,) = LOAD_BY_DESC[event["batch_desc"]]
                 version = decode_versions(event["published"])[LOADS[load].target]
-                rows.append((event["batch_sk"], sum(part.rows for part in version.values())))
-        counted = self.spark.createDataFrame(rows, "batch_sk long, table_rows long")
+                rows[event["batch_sk"]] = sum(part.rows for part in version.values())
+        counted = self.spark.createDataFrame(list(rows.items()), "batch_sk long, table_rows long")
         return self.ledger_frame().join(counted, "batch_sk", "left")
 
     def run(self, load: str | Load, batch_sk: int | None = None, clock: LoadClock | None = None,
@@ -424,7 +455,11 @@ def _scd2_load(ctx: LoadContext, spec: TableSpec, scd, stage_fn: Callable[[], Da
 
 
 def build_dim_person(ctx: LoadContext) -> None:
-    _scd2_load(ctx, schemas.DIM_PERSON, dims.PERSON, lambda: dims.stage_person(ctx.source("person")))
+    def stage() -> DataFrame:
+        people, erased = dims.stage_person(ctx.source("person")), ctx.wh.erased_persons()
+        return people if erased is None else dims.without_erased(people, erased)
+
+    _scd2_load(ctx, schemas.DIM_PERSON, dims.PERSON, stage)
 
 
 def build_dim_school(ctx: LoadContext) -> None:

@@ -168,6 +168,19 @@ class Ledger:
             )
         )
 
+    def republish(self, table: str, version: Version) -> None:
+        """Replace the current ``version`` of ``table`` under the batch that published it; its counts and times stay."""
+        with self._lock:
+            event = next(e for e in reversed(self._events) if e["published"] and table in decode_versions(e["published"]))
+            current = self.published_tables() | {table: version}
+            tables = {name: current[name] for name in decode_versions(event["published"])}
+            self._append({**event, "published": encode_versions(tables)})
+
+    def published_versions(self, table: str) -> list[Version]:
+        """Every version of ``table`` that was ever current, oldest first."""
+        found = (decode_versions(e["published"]) for e in self._events if e["published"])
+        return [versions[table] for versions in found if table in versions]
+
     def published_tables(self) -> dict[str, Version]:
         """Current version of each table, from successful batches in order."""
         current: dict[str, Version] = {}

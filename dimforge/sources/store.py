@@ -69,7 +69,7 @@ class TableStore:
         self._made: list[str] = []
         self._opened: dict[str, tuple[Version, DataFrame]] = {}
 
-    def version_path(self, table: str, batch: int) -> str:
+    def version_path(self, table: str, batch: int | str) -> str:
         return f"{self.root}/{table}/batch={batch}"
 
     def read(self, table: str) -> DataFrame:
@@ -107,7 +107,7 @@ class TableStore:
     def restore(self, published: Mapping[str, Version]) -> None:
         self._current.update(published)
 
-    def write(self, df: DataFrame, table: str, batch: int) -> str:
+    def write(self, df: DataFrame, table: str, batch: int | str) -> str:
         """Write ``df`` to the folder of a new version and return its path."""
         path, partition_by = self.version_path(table, batch), self._specs[table].partition_by
         writer = df.write.mode("errorifexists")
@@ -133,13 +133,14 @@ class TableStore:
         """Remove what a failed batch of this run wrote."""
         self._drop([path for path in self._made if path.endswith(f"/batch={batch}")])
 
-    def drop_superseded(self) -> list[str]:
-        """Remove the versions that this run wrote and of which no current version uses a part; returns their paths.
+    def drop_superseded(self, table: str | None = None) -> list[str]:
+        """Remove the versions (of ``table``) that this run wrote and no current version uses a part of; returns their paths.
 
         Call it when no batch is open and nobody reads an older version any more.
         """
         used = [part.path for version in self._current.values() for part in version.values()]
-        return self._drop([path for path in self._made if not any(u == path or u.startswith(f"{path}/") for u in used)])
+        made = [path for path in self._made if table is None or path.startswith(f"{self.root}/{table}/")]
+        return self._drop([path for path in made if not any(u == path or u.startswith(f"{path}/") for u in used)])
 
     def _drop(self, paths: list[str]) -> list[str]:
         for path in paths:

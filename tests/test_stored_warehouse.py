@@ -125,3 +125,32 @@ def test_current_views_follow_each_load(spark, scratch):
         wh.run("dim_person", extracts=extracts(spark, scratch, person=people), clock=LoadClock.on(dt.date(2020, 2, 5)))
         seen.append(spark.sql("SELECT count(*) FROM dim_person_cur WHERE person_sk >= 0").first()[0])
     assert seen == [3, 1]
+
+
+def test_an_erased_person_is_in_no_file_and_does_not_return(spark, scratch):
+    # Made-up people: Ann Lee is renamed before she asks to be erased, and the source keeps her names.
+    renamed = [(1, "Ann", "Moss", T(1990, 1, 1)), *ROWS["person"][1:]]
+    wh, plain = (Warehouse(spark, f"{scratch}/{name}", extracts(spark, scratch)) for name in ("wh", "plain"))
+    for people in (ROWS["person"], renamed):
+        for one in (wh, plain):
+            one.run("dim_person", extracts=extracts(spark, scratch, person=people))
+    assert wh.erase_persons(spark.createDataFrame([(1,), (1,), (99,)], "fms_person_id long")) == []
+    reopened = Warehouse(spark, f"{scratch}/wh", extracts(spark, scratch, person=renamed))
+    fork = reopened.fork(f"{scratch}/fork")
+    results = [one.run("dim_person", extracts=reopened.extracts) for one in (plain, reopened, fork)]
+    assert [(r.inserted, r.updated, r.deleted) for r in results] == [(0, 0, 0)] * 3
+    names = ("first_name", "last_name", "date_of_birth")
+    expected = [r.asDict() for r in plain.table("dim_person").orderBy("person_sk").collect()]
+    for row in expected:
+        if row["fms_person_id"] == 1:
+            row.update(dict(zip(names, ("DEFAULT PERSON", "DEFAULT PERSON", None))))
+    assert [r.asDict() for r in reopened.table("dim_person").orderBy("person_sk").collect()] == expected
+    assert sum(r["fms_person_id"] == 1 for r in expected) == 2
+    assert {r.batch_sk: r.table_rows for r in reopened.load_report().collect()} == {-1: None, 0: 4, 1: 5, 2: 5}
+    for folder in ("wh", "fork"):
+        stored = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/{folder}/dim_person")
+        assert stored.filter("first_name = 'Ann' or last_name in ('Lee', 'Moss') or date_of_birth is not null").count() == 0
+    # A later run may not remove what this one wrote, so it names the folders.
+    later = Warehouse(spark, f"{scratch}/wh", extracts(spark, scratch))
+    left = later.erase_persons(spark.createDataFrame([(2,)], "fms_person_id long"))
+    assert left and all(os.path.exists(path) for path in left) and later.table("dim_person").filter("first_name = 'Bo'").count() == 0

@@ -91,3 +91,38 @@ def test_days_are_made_after_the_rows_are_dealt(spark):
     assert not any("Exchange" in line for line in lines[:expansion])
     assert any("Exchange hashpartitioning" in line for line in lines[expansion:])
     assert rows.filter(F.col("employment_status_date_sk").between(20190101, 20190131)).count() == 31
+
+
+def test_failed_visits_are_followed_until_the_school_passes(spark):
+    # Made-up visits and incidents. School 500 fails twice, passes, and fails again; school 600 never passes.
+    visits = [(0, 1, 20190110, False), (0, 2, 20190110, False), (0, 1, 20190201, False), (0, 1, 20190301, True), (0, 1, 20190401, False),
+              (1, 1, 20180101, True), (1, 1, 20190101, False), (2, 1, 20190101, True)]
+    incidents = [(0, T(2019, 1, 10, 9)), (0, T(2019, 1, 11)), (0, T(2019, 1, 11)), (0, T(2019, 2, 1)), (0, T(2019, 2, 28, 23)), (0, T(2019, 3, 1)),
+                 (0, T(2019, 3, 2)), (1, T(2018, 12, 31)), (1, T(2019, 5, 1)), (3, T(2019, 5, 1))]
+    rows = school_reports.failed_visit_follow_up(
+        spark.createDataFrame(visits, "school_sk long, site_visit_type_sk long, site_visit_date_sk long, pass_ind boolean"),
+        spark.createDataFrame(incidents, "school_sk long, incident_date timestamp_ntz"),
+        spark.createDataFrame([(0, 500), (1, 600), (2, 700), (3, 800)], "school_sk long, fms_school_id long"),
+    )
+    assert sorted(map(tuple, rows.collect())) == [
+        (500, D(2019, 1, 10), D(2019, 3, 1), 50, 2, 4), (500, D(2019, 2, 1), D(2019, 3, 1), 28, 1, 1),
+        (500, D(2019, 4, 1), None, None, 1, 0), (600, D(2019, 1, 1), None, None, 1, 1)]
+
+
+def test_conversion_counts_only_enrollments_after_the_registration(spark):
+    work = [
+        (1, "REGISTRATION", D(2019, 1, 5)), (1, "registration ", D(2019, 3, 5)), (1, "ENROLLMENT", D(2019, 1, 1)), (1, "Enrollment", D(2019, 2, 4)),
+        (2, "REGISTRATION", D(2019, 1, 31)), (2, "ENROLLMENT", D(2019, 1, 31)), (3, "REGISTRATION", D(2019, 1, 1)), (3, "ENROLLMENT", D(2018, 1, 1)),
+        (4, "ENROLLMENT", D(2019, 1, 1)), (5, "REGISTRATION", D(2019, 2, 1)), (6, "REGISTRATION", D(2019, 2, 1)), (1, "ENROLLMENT", D(2019, 9, 9)),
+        (7, "REGISTRATION", D(2019, 1, 1)), (7, "ENROLLMENT", D(2019, 4, 2)),
+    ]
+    # Child 1 has schools in two markets and two in one of them; child 6 has no row of its own; child 5 never enrolls.
+    children = [(-1, 6, -1), (0, 1, 0), (1, 1, 1), (2, 1, 2), (3, 2, 0), (4, 3, 0), (5, 4, 0), (6, 5, 1), (7, 7, 0)]
+    rows = school_reports.registration_conversion_by_market(
+        spark.createDataFrame(work, "childid long, type string, dateofoccurrence date"),
+        spark.createDataFrame(children, "child_sk long, fms_child_id long, school_sk long"),
+        spark.createDataFrame([(-1, -1), (0, 0), (1, 1), (2, 1)], "school_sk long, school_market_sk long"),
+        spark.createDataFrame([(-1, "DEFAULT"), (0, "East"), (1, "West")], "school_market_sk long, school_market_name string"),
+    )
+    assert sorted(map(tuple, rows.collect())) == [
+        ("East", D(2019, 1, 1), 4, 3, 2, 2, 30.0), ("West", D(2019, 1, 1), 1, 1, 1, 1, 30.0), ("West", D(2019, 2, 1), 1, 0, 0, 0, None)]

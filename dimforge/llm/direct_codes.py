@@ -2,7 +2,7 @@
 
 Each number is cut into bytes. Level 0 holds the lowest byte of every number, level 1 the next byte of those that need
 one, and so on. A bitmap for each level tells which numbers go on, and a directory of running counts for each word of
-the bitmap tells where in the next level they do.
+the bitmap tells where in the next level they do. Both are stored, so opening codes reads nothing but their sizes.
 """
 
 from __future__ import annotations
@@ -13,58 +13,62 @@ WORD_BITS = 64
 
 
 class DirectCodes:
-    def __init__(self, levels: list[np.ndarray], bitmaps: list[np.ndarray]) -> None:
-        self.levels, self.bitmaps = levels, bitmaps
-        self.counts = [np.concatenate([[0], np.cumsum(np.bitwise_count(b), dtype=np.int64)]) for b in bitmaps]
+    def __init__(self, levels: list[np.ndarray], bitmaps: list[np.ndarray], counts: list[np.ndarray]) -> None:
+        """``counts`` has, for each word of a bitmap, the bits set in all words before it."""
+        self.levels, self.bitmaps, self.counts = levels, bitmaps, counts
 
     @classmethod
     def encode(cls, numbers: np.ndarray) -> DirectCodes:
-        levels, bitmaps, rest = [], [], np.asarray(numbers, np.uint64)
+        levels, bitmaps, counts, rest = [], [], [], np.asarray(numbers, np.uint64)
         while True:
             levels.append(rest.astype(np.uint8))
             rest = rest >> np.uint64(8)
             more = rest > 0
             if not more.any():
-                return cls(levels, bitmaps)
+                return cls(levels, bitmaps, counts)
             bits = np.zeros(-(-len(more) // WORD_BITS) * WORD_BITS, np.uint8)
             bits[: len(more)] = more
             bitmaps.append(np.packbits(bits, bitorder="little").view("<u8"))
+            set_bits = np.bitwise_count(bitmaps[-1])
+            counts.append((np.cumsum(set_bits, dtype=np.uint64) - set_bits).astype("<u8"))
             rest = rest[more]
 
     def to_bytes(self) -> bytes:
         sizes = np.array([len(self.levels), *map(len, self.levels)], "<u8")
-        parts = [sizes.tobytes(), *(b.tobytes() for b in self.bitmaps), *(level.tobytes() for level in self.levels)]
-        return b"".join(parts)
+        return b"".join(part.tobytes() for part in (sizes, *self.bitmaps, *self.counts, *self.levels))
 
     @classmethod
     def from_bytes(cls, data: bytes) -> DirectCodes:
         n = int(np.frombuffer(data, "<u8", 1)[0])
         sizes = [int(x) for x in np.frombuffer(data, "<u8", n, 8)]
-        at, bitmaps, levels = 8 * (n + 1), [], []
-        for size in sizes[:-1]:
-            bitmaps.append(np.frombuffer(data, "<u8", -(-size // WORD_BITS), at))
-            at += 8 * len(bitmaps[-1])
+        at, words, levels = 8 * (n + 1), [], []
+        for size in 2 * sizes[:-1]:
+            words.append(np.frombuffer(data, "<u8", -(-size // WORD_BITS), at))
+            at += 8 * len(words[-1])
         for size in sizes:
             levels.append(np.frombuffer(data, np.uint8, size, at))
             at += size
-        return cls(levels, bitmaps)
+        return cls(levels, words[: n - 1], words[n - 1 :])
 
     def __len__(self) -> int:
         return len(self.levels[0])
 
     def __getitem__(self, i: int) -> int:
-        """One number: a byte from each level that it reaches."""
-        if not 0 <= i < len(self):
-            raise IndexError(i)
-        number = int(self.levels[0][i])
+        return int(self.take(np.array([i]))[0])
+
+    def take(self, places: np.ndarray) -> np.ndarray:
+        """The numbers at some places: of each a byte from every level that it reaches, and nothing else is read."""
+        if len(places) and not 0 <= places.min() <= places.max() < len(self):
+            raise IndexError("no such place")
+        numbers, going, at = self.levels[0][places].astype(np.uint64), np.arange(len(places)), np.asarray(places, np.int64)
         for depth, (bits, counts) in enumerate(zip(self.bitmaps, self.counts), start=1):
-            word, bit = divmod(i, WORD_BITS)
-            value = int(bits[word])
-            if not value >> bit & 1:
-                break
-            i = int(counts[word]) + (value & ((1 << bit) - 1)).bit_count()
-            number |= int(self.levels[depth][i]) << 8 * depth
-        return number
+            word, bit = at // WORD_BITS, (at % WORD_BITS).astype(np.uint64)
+            more = bits[word] >> bit & np.uint64(1) > 0
+            going, word, bit = going[more], word[more], bit[more]
+            before = np.bitwise_count(bits[word] & ((np.uint64(1) << bit) - np.uint64(1)))
+            at = (counts[word] + before).astype(np.int64)
+            numbers[going] |= self.levels[depth][at].astype(np.uint64) << np.uint64(8 * depth)
+        return numbers
 
     def decode(self) -> np.ndarray:
         """All numbers, from the last level back to the first."""

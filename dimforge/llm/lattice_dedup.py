@@ -14,6 +14,7 @@ further vectors.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +32,8 @@ VISITS = 6
 #: Width of a cell, in standard deviations of a projected unit vector.
 CELL = 1.5
 BLOCK = 4096
+#: Rows of a table of cosines that exist at one time.
+STRIP = 256
 
 
 @lru_cache(maxsize=1)
@@ -98,6 +101,18 @@ def pack(vector: Column) -> Column:
     return packed(vector.cast("array<double>"))
 
 
+def strips(rows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Consecutive pieces of ``rows`` with their places."""
+    for start in range(0, len(rows), STRIP):
+        yield slice(start, start + STRIP), rows[start : start + STRIP]
+
+
+def lowest(close: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each row of ``close`` the smallest label among its true entries."""
+    largest = np.iinfo(np.int64).max
+    return np.concatenate([np.where(strip, labels, largest).min(axis=1) for _, strip in strips(close)])
+
+
 def link_cells(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links that connect what belongs together in each cell: one for each vector, to the smallest id that it reaches."""
     rows = rows.sort_values(["cell", "block_a", "block_b"], ignore_index=True)
@@ -107,13 +122,12 @@ def link_cells(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
         if end - start < 2 or not at_home.any():
             continue
         ids, unit = rows["id"].to_numpy()[start:end], units(rows["vector"][start:end])
-        close = unit @ unit[at_home].T >= threshold
+        homes = unit[at_home]
+        close = np.concatenate([strip @ homes.T >= threshold for _, strip in strips(unit)])
         labels, before = ids.copy(), None
         while before is None or (labels != before).any():
             before = labels.copy()
-            largest = np.iinfo(np.int64).max
-            homes = np.where(close, labels[:, None], largest).min(axis=0)
-            labels = np.minimum(labels, np.where(close, homes[None, :], largest).min(axis=1))
+            labels = np.minimum(labels, lowest(close, lowest(close.T, labels)))
         linked = labels != ids
         found.append(pd.DataFrame({"a": ids[linked], "b": labels[linked]}))
     return pd.concat(found).drop_duplicates() if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
@@ -127,13 +141,19 @@ def count_links(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
         part = rows[start:end]
         ids, copies, unit = part["id"].to_numpy(), part["copies"].to_numpy(), units(part["vector"])
         first = (part["block"] == part["block_a"]).to_numpy()
+        n = np.zeros(len(part), np.int64)
         if first.all():
-            close = unit @ unit.T >= threshold
-            np.fill_diagonal(close, False)
-            n = close @ copies
+            for at, strip in strips(unit):
+                close = strip @ unit.T >= threshold
+                np.fill_diagonal(close[:, at], False)
+                n[at] = close @ copies
         else:
-            close = unit[first] @ unit[~first].T >= threshold
-            n = np.concatenate([close @ copies[~first], close.T @ copies[first]])
+            # Rows are sorted by block, so those of the first come first.
+            end = first.sum()
+            for at, strip in strips(unit[:end]):
+                close = strip @ unit[end:].T >= threshold
+                n[:end][at] = close @ copies[end:]
+                n[end:] += copies[:end][at] @ close
         found.append(pd.DataFrame({"id": ids, "n": n}))
     return pd.concat(found)
 

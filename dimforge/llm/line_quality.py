@@ -5,7 +5,7 @@ neighbours that agree. Forward and backward passes give each line's probability
 the mean over its lines, weighted by their length.
 
 The model learns from a bounded sample of labelled documents, whose lines all take their document's label. Only the
-text is used: never labels, language, source or id.
+text is used: never labels, language, source or id. Documents with contradictory labels are not learnt from.
 
 Null texts, and texts without any word, score 0. Repeated rows are scored alike, each for itself.
 """
@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 SYMBOLS = "#*$%&|<>!{}_=~^\\"
 DIGITS = "0123456789"
 LINE_FEATURES = 11
-#: Labelled documents that the model is fitted to, at most.
+#: Labelled documents that the model is fitted to, at most, and lines of each: 55 MB of features in all.
 TRAINING_DOCUMENTS = 4000
+TRAINING_LINES = 100
 FOLDS = 5
 THRESHOLD = 0.3
 STEPS = 120
@@ -140,20 +141,26 @@ def held_out(doc_id: Column) -> Column:
 def train(docs: DataFrame, labels: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> LineModel:
     """Fit a model to ``labels`` (doc_id, quality) of documents outside the held-out fifth.
 
-    At most ``training_documents`` are used, chosen by a hash of their id. Only line features reach the driver. Without
-    labels every line is as likely good as bad.
+    At most ``training_documents`` are used, chosen by a hash of their id, and of each the ``TRAINING_LINES`` lines in its
+    middle if it has more. Only line features reach the driver. Without labels every line is as likely good as bad.
     """
     chosen = (
         labels.filter(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
-        .select("doc_id", F.col("quality").cast("int").alias("quality"))
-        .dropDuplicates(["doc_id"])
+        .groupBy("doc_id")
+        .agg(F.min("quality").cast("int").alias("quality"), F.max("quality").cast("int").alias("highest"))
+        .filter("quality = highest")
+        .drop("highest")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(training_documents)
     )
 
+    def middle(lines: np.ndarray) -> np.ndarray:
+        first = max(0, len(lines) - TRAINING_LINES) // 2
+        return lines[first : first + TRAINING_LINES]
+
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [text_features(x)[0] for x in batch["text"]]
+            found = [middle(text_features(x)[0]) for x in batch["text"]]
             yield pd.DataFrame(
                 {"doc_id": batch["doc_id"], "quality": batch["quality"], "features": [x.astype("<f4").tobytes() for x in found]}
             )

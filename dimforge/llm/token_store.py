@@ -2,7 +2,7 @@
 
 Texts are encoded word by word with a ``tokenizers`` vocabulary, each followed by an end id. The table is sorted by
 document over all its files. A row is a segment: the ids of some consecutive documents as directly addressable codes,
-the documents' ids and where each ends. ``read_token`` fetches a single token of a segment.
+the documents' ids and where each ends. ``read_places`` fetches tokens by their places in the corpus.
 
 Null texts are stored as empty ones, which have only the end id. Documents that share an id stand side by side.
 """
@@ -32,6 +32,8 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 #: A worker remembers the ids of this many words, and of as many parts of words, and then starts anew.
 MEMORY = 250_000
+#: Longer words are encoded each time they occur.
+LONGEST_REMEMBERED = 200
 SEGMENT_IDS = 1 << 20
 SEGMENTS = "part int, number long, doc_ids array<long>, ends array<long>, codes binary"
 #: These end a word for Python but not for the vocabulary's patterns.
@@ -50,7 +52,9 @@ class Parts(dict):
     def __missing__(self, part: str) -> bytes:
         if len(self) >= MEMORY:
             self.clear()
-        ids = self[part] = array("I", [token.id for token in self.merge(part.translate(self.to_bytes))]).tobytes()
+        ids = array("I", [token.id for token in self.merge(part.translate(self.to_bytes))]).tobytes()
+        if len(part) <= LONGEST_REMEMBERED:
+            self[part] = ids
         return ids
 
 
@@ -84,7 +88,8 @@ class WordEncoder(dict):
             ids = b"".join(map(self.parts.__getitem__, self.cut(word.lower())))
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self[word] = ids
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -146,25 +151,49 @@ def write_tokens(docs: DataFrame, folder: str, encoder: WordEncoder, end_id: int
     )
 
 
-def read_token(segment_codes: bytes, position: int) -> int:
-    """The token at ``position`` of a segment."""
-    return DirectCodes.from_bytes(segment_codes)[position]
-
-
-def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``start`` (ids of all documents before it) and packed ``ids`` of each stored document."""
-    segments = spark.read.schema(SEGMENTS).parquet(folder)
+def segment_starts(segments: DataFrame) -> DataFrame:
+    """``part``, ``number``, ``size`` and ``start`` (ids of all segments before it) of each segment."""
     sizes = segments.select("part", "number", F.element_at("ends", -1).alias("size"))
     # One row for each partition of the write, however large the corpus is.
     parts = sizes.groupBy("part").agg(F.sum("size").alias("size"))
     before = lambda window: F.coalesce(F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = parts.select("part", before(Window.orderBy("part")).alias("part_start"))
-    starts = (
+    return (
         sizes.withColumn("within", before(Window.partitionBy("part").orderBy("number")))
         .join(parts, "part")
-        .select("part", "number", (F.col("part_start") + F.col("within")).alias("start"))
+        .select("part", "number", "size", (F.col("part_start") + F.col("within")).alias("start"))
     )
 
+
+def read_places(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
+    """``place`` and ``token`` for each distinct ``place`` of ``wanted``, counted in ids from the start of the corpus.
+
+    Only segments with a wanted token are opened, and only those tokens are read from them. Places beyond the end, before
+    the start and null ones give no row.
+    """
+    segments = spark.read.schema(SEGMENTS).parquet(folder)
+    stretch = lambda place: F.floor(place / SEGMENT_IDS)
+    # Segments and places meet by the stretches of the corpus that a segment touches, mostly two.
+    spans = segment_starts(segments).withColumn(
+        "stretch", F.explode(F.sequence(stretch(F.col("start")), stretch(F.col("start") + F.col("size") - 1)))
+    )
+    places = wanted.select(F.col("place").cast("long").alias("place")).distinct().withColumn("stretch", stretch(F.col("place")))
+    found = places.join(spans, "stretch").filter("place >= start and place < start + size")
+    by_segment = found.groupBy("part", "number", "start").agg(F.collect_list("place").alias("places"))
+
+    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start, at, codes in zip(batch["start"], batch["places"], batch["codes"]):
+                yield pd.DataFrame({"place": at, "token": DirectCodes.from_bytes(codes).take(at - start).astype(np.int64)})
+
+    return segments.select("part", "number", "codes").join(by_segment, ["part", "number"]).mapInPandas(tokens, "place long, token long")
+
+
+def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id``, ``start`` (ids of all documents before it) and packed ``ids`` of each stored document."""
+    segments = spark.read.schema(SEGMENTS).parquet(folder)
+    starts = segment_starts(segments).select("part", "number", "start")
+
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start, doc_ids, ends, codes in zip(batch["start"], batch["doc_ids"], batch["ends"], batch["codes"]):

@@ -30,8 +30,9 @@ def test_links_equal_brute_force(spark, monkeypatch):
     vectors += [vectors[3], vectors[3], [2 * x for x in vectors[3]], None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16]
     expected = brute_force(vectors, 0.95)
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
-    for block in (lattice_dedup.BLOCK, 7):
+    for block, strip in ((lattice_dedup.BLOCK, 16), (7, 3)):
         monkeypatch.setattr(lattice_dedup, "BLOCK", block)
+        monkeypatch.setattr(lattice_dedup, "STRIP", strip)
         found = {r.vec_id: (r.n_links, r.component_id) for r in lattice_dedup.find_links(table).collect()}
         assert found == expected
     assert lattice_dedup.find_links(table.limit(0)).count() == 0

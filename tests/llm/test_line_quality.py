@@ -48,3 +48,17 @@ def test_odd_texts(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert line_quality.train(docs, labels).score(["A line."]) == [0.5]
     assert line_quality.score_documents(docs.limit(0), model).count() == 0
+
+
+def test_training_skips_contradictions_and_takes_some_lines_of_very_long_texts(spark, monkeypatch):
+    # Made-up texts: documents 1 to 40 are good or bad by their lines, 41 is labelled both ways.
+    good, bad = "This is a whole sentence.\n", "## ** 00 $$ 00\n"
+    rows = [(i, (good if i % 2 else bad) * (5000 if i < 5 else 3)) for i in range(1, 41)] + [(41, bad), (42, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = [(i, i % 2) for i in range(1, 41)] + [(41, 0), (41, 1), (42, 1), (7, None)]
+    seen, fit = [], line_quality.fit
+    monkeypatch.setattr(line_quality, "fit", lambda features, lines, labels: seen.extend(lines) or fit(features, lines, labels))
+    model = line_quality.train(docs, spark.createDataFrame(marks, "doc_id long, quality int"))
+    assert max(seen) == line_quality.TRAINING_LINES and sorted(set(seen)) == [3, line_quality.TRAINING_LINES]
+    low, high = model.score([bad * 3, good * 3])
+    assert low < 0.3 < high

@@ -52,7 +52,7 @@ def test_any_code_can_be_read_alone(numbers):
     assert codes.decode().tolist() == numbers == [codes[i] for i in range(len(numbers))]
 
 
-def test_stored_tokens_come_back_in_document_order(spark, tmp_path):
+def test_stored_tokens_come_back_in_document_order(spark, tmp_path, monkeypatch):
     docs = spark.createDataFrame([(i * 7 % 8, t) for i, t in enumerate(TEXTS)], "doc_id long, text string").repartition(3)
     token_store.write_tokens(docs, str(tmp_path / "t"), WORDS)
     start = 0
@@ -61,8 +61,12 @@ def test_stored_tokens_come_back_in_document_order(spark, tmp_path):
         assert ids(r.ids) == WORDS.tokenizer.encode(text, add_special_tokens=False).ids + [token_store.END_ID]
         assert r.start == start
         start += len(r.ids) // 4
-    segment = spark.read.parquet(str(tmp_path / "t")).first()
-    assert token_store.read_token(segment.codes, segment.ends[0] - 1) == token_store.END_ID
+    monkeypatch.setattr(token_store, "SEGMENT_IDS", 50)
+    token_store.write_tokens(docs, str(tmp_path / "s"), WORDS)
+    every = [t for r in sorted(token_store.read_tokens(spark, str(tmp_path / "s")).collect()) for t in ids(r.ids)]
+    assert len(every) == start and spark.read.parquet(str(tmp_path / "s")).count() > 2
+    wanted = spark.createDataFrame([(p,) for p in [*range(-2, start + 2), 0, None]], "place long")
+    assert sorted(map(tuple, token_store.read_places(spark, str(tmp_path / "s"), wanted).collect())) == list(enumerate(every))
     token_store.write_tokens(docs.limit(0), str(tmp_path / "e"), WORDS)
     assert token_store.read_tokens(spark, str(tmp_path / "e")).count() == 0
 

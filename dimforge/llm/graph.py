@@ -6,16 +6,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.llm.storage import materialize
+from dimforge.llm.storage import broadcast_if_small, materialize
 
 #: Groups share a portion if each fills at most this fraction of it (one in so many).
 SHARING = 8
 
+
 def components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` (smallest id that links reach) of every node of ``edges`` (a, b: long).
 
     Nodes are tied to the smallest neighbour among the larger ones and then among the smaller ones, in turn, until each
     hangs directly on its component's smallest node. Steps grow with the logarithm of a component's size.
+
+    One node may have a large part of all links. What they are joined with is written first, so that Spark can send it to
+    every task while it is small, and split the links of such a node beyond that.
     """
     smaller, larger = F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")
     links = materialize(edges.filter("a != b").select(larger, smaller).distinct(), "links")
@@ -23,10 +27,11 @@ def components(edges: DataFrame) -> DataFrame:
     while (state := links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()) != before:
         before = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        up = both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = up.groupBy("a").agg(F.min("b").alias("low"))
-        down = up.join(lowest, "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        lowest = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "lowest")
+        up = both.join(broadcast_if_small(lowest), "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        up = materialize(up.distinct(), "up")
+        lowest = materialize(up.groupBy("a").agg(F.min("b").alias("low")), "lowest")
+        down = up.join(broadcast_if_small(lowest), "a").filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = materialize(down.unionByName(lowest.withColumnRenamed("low", "b")).distinct(), "links")
     roots = links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)

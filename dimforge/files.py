@@ -32,3 +32,9 @@ def remove(spark: SparkSession, path: str) -> None:
     """Remove a file or folder. Callers pass only paths that they created themselves in the same run."""
     system, where = _locate(spark, path)
     system.delete(where, True)
+
+
+def names(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds; nothing if it does not exist."""
+    system, where = _locate(spark, path)
+    return [entry.getPath().getName() for entry in system.listStatus(where)] if system.exists(where) else []

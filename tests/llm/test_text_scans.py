@@ -87,23 +87,30 @@ def test_a_word_that_changes_the_license_is_no_version():
 
 def test_scans_of_empty_tables_long_texts_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "x " * 300_000 + "the mit license", 5, "y")], "doc_id long, text string, n_words int, labels string")
-    assert [(r.n_words, r.first_word, r.labels) for r in scan_licenses(docs).collect()] == [(300_003, 300_000, "mit")]
+    assert [(r.n_words, r.first_word, r.labels) for r in scan_licenses(docs).collect()] == [(300_003, None, "")]
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
 def test_mentions_and_notices(spark):
     templates = tuple(TEMPLATES.items())
     text = "Intro. Released under the MIT License. See the MIT license; Licensed under CC BY-NC 4.0."
-    assert scan_text(text, MENTIONS, templates) == (17, 3, 3, 12, "cc-by-nc,mit", "cc-by-nc,mit", 1.0)
+    assert scan_text(text, MENTIONS, templates) == (17, 2, 2, 12, "cc-by-nc,mit", "cc-by-nc,mit", 1.0)
     assert scan_text("İ the mıt license", MENTIONS, templates)[1] == 0
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "the mit license"), (3, "the mit license")], "doc_id long, text string")
     rows = sorted(map(tuple, scan_licenses(docs).collect()))
     assert rows[0] == (1, 0, 0, None, None, "", "", 0.0)
-    assert rows[2] == rows[3] == (3, 3, 1, 0, 0, "mit", "mit", 0.5)
+    assert rows[2] == rows[3] == (3, 3, 0, None, None, "", "", 0.0)
     gpl = "This work is licensed under the GNU General Public License, version 3."
     assert scan_text(gpl, MENTIONS, templates)[5:] == ("gpl", 1.0)
 
 
+def test_only_texts_under_the_mit_license_mention_it(spark):
+    texts = ["see the mit license", "x " * 300_000 + "Under the MIT license", "under the mit license under the mit license"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(map(tuple, scan_licenses(docs).select("doc_id", "n_base", "first_word", "last_word", "base_labels").collect()))
+    assert rows == [(0, 0, None, None, ""), (1, 1, 300_000, 300_000, "mit"), (2, 2, 0, 4, "mit")]
+
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
 to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to

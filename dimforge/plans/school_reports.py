@@ -11,7 +11,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimforge.functions.calendar import date_key
 from dimforge.functions.text import text_key
+from dimforge.operators.days import count_days, days_by_month
 from dimforge.operators.intervals import cut_by_month
 from dimforge.operators.sequence import latest_per_key
 from dimforge.operators.validity import clipped, join_valid_on, merge_equal_days
@@ -110,6 +112,13 @@ def school_month_scorecard(
         dated = rows.withColumn("day", day).filter(F.col("day").between(F.lit(lo), F.lit(hi)))
         return dated.join(schools, "school_sk").withColumn("month_start", F.trunc("day", "month"))
 
+    def days_of(rows: DataFrame, who: str, date_sk: str, name: str) -> DataFrame:
+        """Distinct days of each ``who`` in the period, added up by school and month."""
+        inside = rows.filter(F.col(date_sk).between(date_key(F.lit(lo)), date_key(F.lit(hi))))
+        months = days_by_month(inside.join(schools, "school_sk"), ["fms_school_id"], who, date_sk)
+        month_start = key_to_date(F.col("month") * 100 + 1).alias("month_start")
+        return months.groupBy("fms_school_id", month_start).agg(count_days(who).alias(name))
+
     enrolled = _with_status(enrollment, dim_enrollment_status, "enrollment_status", ("enrollment",)).join(
         dim_child.select("child_sk", "fms_child_id"), "child_sk"
     )
@@ -119,8 +128,8 @@ def school_month_scorecard(
     capacity = cut_by_month(clipped(_capacity_intervals(history), lo, hi), "month_start")
     n_days = F.date_diff("last_day", "first_day") + 1
     parts = [
-        per_month(enrolled, key_to_date("enrollment_status_date_sk")).groupBy(*key).agg(F.count_distinct("fms_child_id", "day").alias("child_days")),
-        per_month(employed, key_to_date("employment_status_date_sk")).groupBy(*key).agg(F.count_distinct("fms_employee_id", "day").alias("staff_days")),
+        days_of(enrolled, "fms_child_id", "enrollment_status_date_sk", "child_days"),
+        days_of(employed, "fms_employee_id", "employment_status_date_sk", "staff_days"),
         per_month(incidents, F.to_date("incident_date")).groupBy(*key).agg(F.count(F.lit(1)).alias("incidents")),
         per_month(visits, key_to_date("site_visit_date_sk")).groupBy(*key).agg(
             F.count(F.lit(1)).alias("visits"), F.count_if("pass_ind").alias("passed_visits")
@@ -227,12 +236,12 @@ def staff_turnover_by_school_year(
         .join(dim_school.select("school_sk", "fms_school_id"), "school_sk")
     )
     key = ["fms_school_id", "year"]
-    year = (F.col("employment_status_date_sk") / 10000).cast("int")
     average = (
         _with_status(employment, dim_status, "employment_status", EMPLOYED)
         .join(staff, "franchise_employee_sk")
-        .groupBy("fms_school_id", year.alias("year"))
-        .agg((F.count_distinct("fms_employee_id", "employment_status_date_sk") / F.lit(365.0)).alias("average_staff"))
+        .transform(days_by_month, ["fms_school_id"], "fms_employee_id", "employment_status_date_sk")
+        .groupBy("fms_school_id", (F.col("month") / 100).cast("int").alias("year"))
+        .agg((count_days("fms_employee_id") / F.lit(365.0)).alias("average_staff"))
     )
     last_of_day = ~F.col("has_next") | (F.to_date("next_start_ts") > F.to_date("start_ts"))
     leavers = (

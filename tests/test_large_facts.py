@@ -44,3 +44,13 @@ def test_a_streamed_fact_is_stored_as_spans_and_read_as_days(spark, scratch):
     assert fact.spans(spark).count() == 1
     days = [r["status_date_sk"] for r in fact.read(spark).orderBy("status_date_sk").collect()]
     assert (len(days), days[0], days[-1]) == (365, 20190101, 20191231)
+
+
+def test_a_streamed_version_has_few_files_however_many_tasks_its_rows_come_from(spark, scratch):
+    fact = BucketedFact(f"{scratch}/few-files", 2, ["who", "status_date_sk"])
+    people = spark.createDataFrame([(i, *YEAR) for i in range(100)], SPANS).repartition(10)
+    rows = people.withColumn("bucket", fact.bucket_of("who"))
+    fact.rewrite(rows, rows.select("bucket"), 0)
+    stored = fact.spans(spark)
+    assert stored.count() == 100
+    assert stored.select(F.input_file_name()).distinct().count() == 2

@@ -31,6 +31,18 @@ def test_more_days_are_dealt_to_more_tasks(spark, monkeypatch):
     assert max(sizes) < 1_500
 
 
+def test_more_rows_of_a_month_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(intervals, "ROWS_PER_TASK", 4_000)
+    months = F.when(F.col("id") < 30_000, 201907).otherwise(201901 + F.col("id") % 6)
+    rows = spark.range(33_000).select("id", months.alias("month"))
+    dealt = intervals.deal_by_month(rows, "month", ["id"], 12)
+    parts = dealt.groupBy("month", F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in parts) == 33_000
+    tasks = {r["task"]: sum(p["count"] for p in parts if p["task"] == r["task"]) for r in parts}
+    assert max(tasks.values()) < 8_000
+    assert all(sum(p["month"] == month for p in parts) <= 3 for month in range(201901, 201907))
+
+
 def test_more_rows_are_grouped_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(contracts, "ROWS_PER_TASK", 100)
     rows = spark.range(2_000)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from dimforge.operators import contracts, intervals
 from dimforge.operators.days import count_days, days_by_month, present_each_day
+from dimforge.plans import schemas
+from dimforge.sources.store import TableStore
 from dimforge.streaming.facts import BucketedFact
 
 YEAR = (dt.date(2019, 1, 1), dt.date(2019, 12, 31))
@@ -49,6 +51,21 @@ def test_more_rows_are_grouped_in_more_tasks(spark, monkeypatch):
     assert contracts.spread(rows, ["id"]).rdd.getNumPartitions() == 21
 
 
+def test_keys_of_a_stored_month_are_checked_in_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(contracts, "ROWS_PER_TASK", 100)
+    spec = schemas.SITE_VISIT_FACT
+    (month,) = spec.partition_by
+    values = {"school_sk": F.col("id"), "site_visit_date_sk": F.lit(20190701)}
+    columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+    store = TableStore(spark, scratch, schemas.SPECS, {})
+    path = store.write(spark.range(2_000).select(*columns, F.lit(201907).alias(month)), spec.name, 0)
+    dealt = []
+    monkeypatch.setattr("dimforge.sources.store.spread", lambda *args: dealt.append(contracts.spread(*args)) or dealt[0])
+    version, repeated = store.monthly_parts(spec.name, path, ["school_sk", "site_visit_date_sk"])
+    assert (version["201907"].rows, repeated) == (2_000, False)
+    assert dealt[0].rdd.getNumPartitions() == 21
+
+
 def test_a_streamed_fact_is_stored_as_spans_and_read_as_days(spark, scratch):
     fact = BucketedFact(f"{scratch}/fact", 1, ["who", "status_date_sk"])
     rows = spark.createDataFrame([(1, *YEAR)], SPANS).withColumn("bucket", F.lit(0))
